@@ -17,3 +17,11 @@ Layout
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so Arrow UDFs
+# run on executors whether or not the package is installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
