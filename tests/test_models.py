@@ -165,3 +165,14 @@ def test_approximate_sketches_stay_within_bounds(spark, data_root):
             target = int(np.ceil(q * n))
             lo, hi = v.index(got) + 1, n - v[::-1].index(got)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_streamed_list_refresh_obeys_list_laws(spark, sf0001):
+    from reelrank.streaming.recommendations import stream_recommendation_refresh
+    inp = Inputs(spark, sf0001)
+    seen = {}
+    for r in inp.current.select("user_id", "movie_id").collect():
+        seen.setdefault(r.user_id, set()).add(r.movie_id)
+    rows = stream_recommendation_refresh(spark, sf0001).collect()
+    by_user = _check_lists(rows, seen, 10)
+    assert set(by_user) == set(seen)
