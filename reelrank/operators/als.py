@@ -34,7 +34,7 @@ def fit_als(indexed: DataFrame, rank: int, max_iter: int = 5, reg: float = 0.1,
     ensure_checkpoint_dir(indexed.sparkSession)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=implicit, alpha=alpha,
               userCol="u", itemCol="i", ratingCol=rating_col, coldStartStrategy="nan",
-              numUserBlocks=blocks, numItemBlocks=blocks, nonnegative=nonnegative, checkpointInterval=5)
+              numUserBlocks=blocks, numItemBlocks=blocks, nonnegative=nonnegative, checkpointInterval=10)
     return als.fit(indexed.select("u", "i", rating_col))
 
 

@@ -27,9 +27,20 @@ def dense_ids(ids: DataFrame, col: str) -> DataFrame:
 
 
 def build_id_map(current: DataFrame) -> DataFrame:
-    users = dense_ids(current, "user_id").select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "idx")
-    movies = dense_ids(current, "movie_id").select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "idx")
-    return users.unionByName(movies)
+    """(side, id, idx) for members ('user') and movies ('movie') of ``current``, in one sort.
+
+    Both sides are numbered together in (side, id) order; subtracting each
+    side's first number (a two-row aggregate, broadcast) restarts them at 0.
+    """
+    movies = current.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"))
+    users = current.select(F.lit("user").alias("side"), F.col("user_id").alias("id"))
+    ids = movies.unionByName(users).where(F.col("id").isNotNull()).distinct()
+    numbered = global_row_number(ids, [F.col("side").asc(), F.col("id").asc()], "_n", start=0)
+    first = numbered.groupBy("side").agg(F.min("_n").alias("_first"))
+    rel = F.col("_n") - F.col("_first")
+    idx = F.when(rel <= INT32_MAX, rel.cast("int")).otherwise(
+        F.raise_error(F.lit("id map exceeds 32-bit indexes")).cast("int"))
+    return numbered.join(F.broadcast(first), "side").select("side", "id", idx.alias("idx"))
 
 
 def dense_id_mapping(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:

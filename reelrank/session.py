@@ -11,12 +11,20 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.reelrank.output.dir"
 
+# Settings the jobs are designed for: UTC calendars, adaptive execution with
+# skew splitting, shuffle partitions sized by AQE toward ~128 MB, RocksDB
+# state for the streaming de-duplication and upserts (state kept on disk,
+# not on the executor heap).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -37,6 +37,13 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
 
 
+def _unquote_all(fields: Column) -> Column:
+    """``unquote`` applied to every field, as two array passes so each text step is written once."""
+    trimmed = F.transform(fields, lambda x: strip(x))
+    return F.transform(trimmed, lambda t: F.when((F.length(t) >= 2) & t.startswith('"') & t.endswith('"'),
+                                                 F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t))
+
+
 def _integer(field: Column) -> Column:
     return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
 
@@ -49,22 +56,24 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse data lines (header line 1 and empty lines excluded) into typed, flagged rows.
 
     Input columns ``file_name, line_no, line``; output ``file_name, line_no,
-    user_id, movie_id, rating, rated_at, malformed``.
+    raw_line, user_id, movie_id, rating, rated_at, malformed``.
     """
-    cleaned = lines.withColumn("_clean", clean_line(F.col(line_col)))
+    cleaned = lines.select("file_name", "line_no", F.col(line_col).alias("raw_line"),
+                           clean_line(F.col(line_col)).alias("_clean"))
     data = cleaned.where((F.col("line_no") != 1) & (F.col("_clean") != ""))
-    fields = data.withColumn("_f", F.split("_clean", ",", -1))
-    n = F.size("_f")
-
-    def field(i: int) -> Column:
-        return F.when(n > i, unquote(F.element_at("_f", i + 1)))
-
-    epoch = _integer(field(3))
-    epoch_ok = F.when((epoch >= MIN_EPOCH) & (epoch <= MAX_EPOCH), epoch)
-    parsed = fields.select(
-        "file_name", "line_no", F.col(line_col).alias("raw_line"),
-        _integer(field(0)).alias("user_id"), _integer(field(1)).alias("movie_id"),
-        _decimal(field(2)).alias("rating"), F.timestamp_seconds(epoch_ok).alias("rated_at"), n.alias("_n"))
+    fields = data.select("file_name", "line_no", "raw_line",
+                         _unquote_all(F.split("_clean", ",", -1)).alias("_f"))
+    fields = fields.select("file_name", "line_no", "raw_line", F.size("_f").alias("_n"),
+                           *[F.try_element_at("_f", F.lit(i + 1)).alias(f"_{name}")
+                             for i, name in enumerate(LANDING_FIELDS)])
+    epoch = _integer(F.col("_epoch"))
+    typed = fields.select(
+        "file_name", "line_no", "raw_line", "_n",
+        _integer(F.col("_user_id")).alias("user_id"), _integer(F.col("_movie_id")).alias("movie_id"),
+        _decimal(F.col("_rating")).alias("rating"), epoch.alias("_epoch"))
+    in_range = (F.col("_epoch") >= MIN_EPOCH) & (F.col("_epoch") <= MAX_EPOCH)
+    rated_at = F.timestamp_seconds(F.when(in_range, F.col("_epoch")))
     malformed = ((F.col("_n") != len(LANDING_FIELDS)) | F.col("user_id").isNull() | F.col("movie_id").isNull()
-                 | F.col("rating").isNull() | F.col("rated_at").isNull())
-    return parsed.withColumn("malformed", malformed).drop("_n")
+                 | F.col("rating").isNull() | ~F.coalesce(in_range, F.lit(False)))
+    return typed.select("file_name", "line_no", "raw_line", "user_id", "movie_id", "rating",
+                        rated_at.alias("rated_at"), malformed.alias("malformed"))

@@ -267,3 +267,38 @@ def test_minhash_pairs_are_measured_exactly(spark, sf0001):
               if len(feats[a] & feats[b]) / len(feats[a] | feats[b]) >= 0.5]
     found = sum((a, b) in keys for a, b in strong)
     assert found >= math.floor(0.9 * len(strong))
+
+
+def test_csv_exports_round_trip(spark, sf0001, tmp_path):
+    """Ratings and catalogue written as headed CSV files read back by position, odd lines included."""
+    from reelrank.plans.inputs import Inputs
+    from reelrank.sources.csv_files import read_movies_csv, read_ratings_csv
+    inp = Inputs(spark, sf0001)
+    ratings = inp.ratings.where(F.col("rating").isNotNull() & ~F.isnan("rating") & F.col("movie_id").isNotNull()
+                                & F.col("rated_at").isNotNull())
+    rows = ratings.select("user_id", "movie_id", "rating", F.unix_seconds("rated_at").alias("ts")).collect()
+    lines = ["userId,movieId,rating,timestamp"] + [f"{r.user_id},{r.movie_id},{r.rating},{r.ts}" for r in rows]
+    # Made-up malformed lines: an extra field, a bad id, a missing rating, a short line.
+    lines += ["1,10,4.5,99,extra", "2,bad,3.0,99", "3,30,,99", "4,40"]
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings" / "part.csv").write_text("\n".join(lines) + "\n")
+    back = read_ratings_csv(spark, str(tmp_path / "ratings"))
+    got = back.where(~F.col("is_corrupt")).select("user_id", "movie_id", "rating").collect()
+    assert sorted(tuple(r) for r in got) == sorted((r.user_id, r.movie_id, r.rating) for r in rows)
+    odd = {(r.user_id, r.movie_id, r.rating) for r in back.where(F.col("is_corrupt")).collect()}
+    assert odd == {(1, 10, 4.5), (2, None, 3.0), (3, 30, None), (4, 40, None)}
+    assert back.count() == len(rows) + 4
+
+    movies = inp.catalogue.select("movie_id", "title").collect()
+
+    def quote(s):
+        return '"' + s.replace('"', '""') + '"'
+
+    mlines = ["movieId,title,genres"] + [f"{m.movie_id},{quote(m.title)},x" for m in movies]
+    # Made-up titles with commas and doubled quotes.
+    mlines += ['900001,"Alpha, The (1999)",A', '900002,"Say ""Hi"", Bob (2001)",B']
+    (tmp_path / "movies").mkdir()
+    (tmp_path / "movies" / "part.csv").write_text("\n".join(mlines) + "\n")
+    mback = {r.movie_id: r.title for r in read_movies_csv(spark, str(tmp_path / "movies")).collect()}
+    assert mback[900001] == "Alpha, The (1999)" and mback[900002] == 'Say "Hi", Bob (2001)'
+    assert all(mback[m.movie_id] == m.title for m in movies)
