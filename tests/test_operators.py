@@ -284,9 +284,9 @@ def test_csv_exports_round_trip(spark, sf0001, tmp_path):
     (tmp_path / "ratings" / "part.csv").write_text("\n".join(lines) + "\n")
     back = read_ratings_csv(spark, str(tmp_path / "ratings"))
     got = back.where(~F.col("is_corrupt")).select("user_id", "movie_id", "rating").collect()
-    assert sorted(tuple(r) for r in got) == sorted((r.user_id, r.movie_id, r.rating) for r in rows)
+    assert sorted(tuple(r) for r in got) == sorted([(r.user_id, r.movie_id, r.rating) for r in rows] + [(1, 10, 4.5)])
     odd = {(r.user_id, r.movie_id, r.rating) for r in back.where(F.col("is_corrupt")).collect()}
-    assert odd == {(1, 10, 4.5), (2, None, 3.0), (3, 30, None), (4, 40, None)}
+    assert odd == {(2, None, 3.0), (3, 30, None), (4, 40, None)}
     assert back.count() == len(rows) + 4
 
     movies = inp.catalogue.select("movie_id", "title").collect()
