@@ -302,3 +302,40 @@ def test_csv_exports_round_trip(spark, sf0001, tmp_path):
     mback = {r.movie_id: r.title for r in read_movies_csv(spark, str(tmp_path / "movies")).collect()}
     assert mback[900001] == "Alpha, The (1999)" and mback[900002] == 'Say "Hi", Bob (2001)'
     assert all(mback[m.movie_id] == m.title for m in movies)
+
+
+@pytest.mark.parametrize("metric", ["cosine", "jaccard"])
+def test_pair_top_k_paths_agree_with_brute_force(spark, metric):
+    from reelrank.operators.pairwise import pair_top_k
+    rnd = random.Random(11)
+    rows = {}
+    for e in range(50):
+        for c in rnd.sample(range(30), rnd.randint(1, 12)):
+            rows[(e, c)] = rnd.choice([1.0, 2.0, 3.5, 5.0])
+    for e in range(50):
+        rows[(e, 99)] = 4.0  # a column every entity has
+    df = spark.createDataFrame([(e, c, v) for (e, c), v in rows.items()], "e bigint, c bigint, v double")
+    by = {}
+    for (e, c), v in rows.items():
+        by.setdefault(e, {})[c] = v
+    want = {}
+    for a in by:
+        cands = []
+        for b in by:
+            if a == b:
+                continue
+            common = set(by[a]) & set(by[b])
+            if len(common) < 2:
+                continue
+            if metric == "cosine":
+                sim = sum(by[a][c] * by[b][c] for c in common) / (
+                    math.sqrt(sum(by[a][c] ** 2 for c in common)) * math.sqrt(sum(by[b][c] ** 2 for c in common)))
+            else:
+                sim = len(common) / len(set(by[a]) | set(by[b]))
+            cands.append((-round(sim, 9), -len(common), b))
+        want[a] = [b for _, _, b in sorted(cands)[:3]]
+    for chunk in (8192, 7):
+        got = {}
+        for r in pair_top_k(df, "e", "c", "v", metric, 3, min_common=2, block=9, chunk=chunk).collect():
+            got.setdefault(r.ent, []).append((r.position, r.other))
+        assert {a: [o for _, o in sorted(v)] for a, v in got.items()} == {a: v for a, v in want.items() if v}
