@@ -161,7 +161,8 @@ def test_pair_sums_match_brute_force(spark, block, chunk):
         assert got[k] == pytest.approx(v)
 
 
-def test_top_k_dot_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast_limit", [10**6, 0])
+def test_top_k_dot_matches_brute_force(spark, broadcast_limit):
     rng = np.random.default_rng(1)
     q = rng.normal(size=(40, 3))
     c = rng.normal(size=(70, 3))
@@ -171,7 +172,8 @@ def test_top_k_dot_matches_brute_force(spark):
     cdf = spark.createDataFrame([(j, c[j].tolist()) for j in range(70)], "id bigint, vec array<double>")
     xdf = spark.createDataFrame(sorted(excl), "id bigint, other bigint")
     got = {}
-    for r in top_k_dot(qdf, cdf, 4, exclude=xdf, query_block=9, candidate_block=13).collect():
+    for r in top_k_dot(qdf, cdf, 4, exclude=xdf, query_block=9, candidate_block=13,
+                       broadcast_limit=broadcast_limit).collect():
         got.setdefault(r.qid, []).append((r.position, r.cid))
     for i in range(40):
         scores = [(-float(q[i] @ c[j]), j) for j in range(70) if (i, j) not in excl]
@@ -179,7 +181,10 @@ def test_top_k_dot_matches_brute_force(spark):
         assert [cid for _, cid in sorted(got[i])] == want
 
 
-def test_top_k_sparse_dot_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast_limit,dense_min", [(10**6, 256), (10**6, 2), (0, 256)])
+def test_top_k_sparse_dot_matches_brute_force(spark, broadcast_limit, dense_min, monkeypatch):
+    from reelrank.operators import sparse_topk
+    monkeypatch.setattr(sparse_topk, "DENSE_MIN", dense_min)
     rnd = random.Random(2)
     qe = {(u, f): rnd.choice([0.5, 1.0, 2.0]) for u in range(30) for f in rnd.sample(range(25), 5)}
     ce = {(m, f): 1.0 for m in range(50) for f in rnd.sample(range(25), 3)}
@@ -188,7 +193,8 @@ def test_top_k_sparse_dot_matches_brute_force(spark):
     cdf = spark.createDataFrame([(m, f, v) for (m, f), v in ce.items()], "id bigint, col bigint, val double")
     xdf = spark.createDataFrame(sorted(excl), "id bigint, other bigint")
     got = {}
-    for r in top_k_sparse_dot(qdf, cdf, 5, exclude=xdf, query_block=8, candidate_block=16).collect():
+    for r in top_k_sparse_dot(qdf, cdf, 5, exclude=xdf, query_block=8, candidate_block=16,
+                              broadcast_limit=broadcast_limit).collect():
         got.setdefault(r.qid, []).append((r.position, r.cid))
     for u in range(30):
         scores = []
