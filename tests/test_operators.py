@@ -168,13 +168,14 @@ def test_top_k_dot_matches_brute_force(spark, broadcast_limit):
     c = rng.normal(size=(70, 3))
     c[5] = c[6]  # a tie, settled by the smaller id
     excl = {(i, j) for i in range(40) for j in range(70) if (i * 7 + j) % 11 == 0}
-    qdf = spark.createDataFrame([(i, q[i].tolist()) for i in range(40)], "id bigint, vec array<double>")
-    cdf = spark.createDataFrame([(j, c[j].tolist()) for j in range(70)], "id bigint, vec array<double>")
-    xdf = spark.createDataFrame(sorted(excl), "id bigint, other bigint")
+    big = 2**58  # ids beyond 2^53 must survive the trip through Arrow exactly
+    qdf = spark.createDataFrame([(big + i, q[i].tolist()) for i in range(40)], "id bigint, vec array<double>")
+    cdf = spark.createDataFrame([(big + j, c[j].tolist()) for j in range(70)], "id bigint, vec array<double>")
+    xdf = spark.createDataFrame([(big + i, big + j) for i, j in sorted(excl)], "id bigint, other bigint")
     got = {}
     for r in top_k_dot(qdf, cdf, 4, exclude=xdf, query_block=9, candidate_block=13,
                        broadcast_limit=broadcast_limit).collect():
-        got.setdefault(r.qid, []).append((r.position, r.cid))
+        got.setdefault(r.qid - big, []).append((r.position, r.cid - big))
     for i in range(40):
         scores = [(-float(q[i] @ c[j]), j) for j in range(70) if (i, j) not in excl]
         want = [j for _, j in sorted(scores)[:4]]
@@ -189,8 +190,9 @@ def test_top_k_sparse_dot_matches_brute_force(spark, broadcast_limit, dense_min,
     qe = {(u, f): rnd.choice([0.5, 1.0, 2.0]) for u in range(30) for f in rnd.sample(range(25), 5)}
     ce = {(m, f): 1.0 for m in range(50) for f in rnd.sample(range(25), 3)}
     excl = {(u, m) for u in range(30) for m in range(50) if (u + m) % 7 == 0}
-    qdf = spark.createDataFrame([(u, f, v) for (u, f), v in qe.items()], "id bigint, col bigint, val double")
-    cdf = spark.createDataFrame([(m, f, v) for (m, f), v in ce.items()], "id bigint, col bigint, val double")
+    big = 2**60  # feature codes beyond 2^53 must survive the trip through Arrow exactly
+    qdf = spark.createDataFrame([(u, f + big, v) for (u, f), v in qe.items()], "id bigint, col bigint, val double")
+    cdf = spark.createDataFrame([(m, f + big, v) for (m, f), v in ce.items()], "id bigint, col bigint, val double")
     xdf = spark.createDataFrame(sorted(excl), "id bigint, other bigint")
     got = {}
     for r in top_k_sparse_dot(qdf, cdf, 5, exclude=xdf, query_block=8, candidate_block=16,
