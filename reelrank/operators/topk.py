@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.session import ensure_checkpoint_dir
+
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
@@ -31,15 +33,18 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
                       start: int = 1) -> DataFrame:
     """Number all rows of ``df`` by ``order`` without a single-partition window.
 
-    The rows are range-partitioned and sorted; each partition numbers its own
-    rows and a small table of per-partition counts (one row per partition,
-    broadcast) turns local numbers into global ones.  Counting and numbering
-    read the same sorted shuffle output (one exchange, reused by both
-    branches of the plan), so they always agree.
+    The rows are range-partitioned and sorted, each partition numbers its own
+    rows, and a small table of per-partition counts (one row per partition,
+    broadcast) turns local numbers into global ones.  The sorted, locally
+    numbered rows are checkpointed first (to the shared checkpoint folder),
+    so counting and numbering read the same stored partitions whatever
+    adaptive execution or a lost executor would otherwise change.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
