@@ -286,9 +286,13 @@ def _one_row(*aggregates: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names])
 
 
-def load_quality_report(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
-    """Write the load-check report, then fail the run if a check failed (when asked)."""
-    report = save_table(quality_report(spark, data_dir), "load_quality_report")
+def load_quality_report(spark: SparkSession, data_dir: str, fail_on_error: bool = True, title: str | None = None,
+                        rating_key: tuple[int, int, float] | None = None) -> DataFrame:
+    """Write the load-check report, then fail the run if any check failed.
+
+    The report is written first, so a failed run still leaves the evidence.
+    """
+    report = save_table(quality_report(spark, data_dir, title, rating_key), "load_quality_report")
     if fail_on_error:
         failed = report.where(~F.col("passed")).select("check_name").limit(10).collect()
         if failed:

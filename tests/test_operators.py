@@ -347,3 +347,12 @@ def test_pair_top_k_paths_agree_with_brute_force(spark, metric):
         for r in pair_top_k(df, "e", "c", "v", metric, 3, min_common=2, block=9, chunk=chunk).collect():
             got.setdefault(r.ent, []).append((r.position, r.other))
         assert {a: [o for _, o in sorted(v)] for a, v in got.items()} == {a: v for a, v in want.items() if v}
+
+
+def test_failed_load_check_fails_the_run_after_writing_the_report(spark, sf0001):
+    from reelrank.plans.ingest import load_quality_report
+    from reelrank.storage import read_saved
+    with pytest.raises(RuntimeError, match="title_once"):
+        load_quality_report(spark, sf0001, title="A title no movie has (1900)")
+    written = {r.check_name: r.passed for r in read_saved(spark, "load_quality_report").collect()}
+    assert written["title_once"] is False and written["ratings_reconciled"] is True
