@@ -356,3 +356,44 @@ def test_failed_load_check_fails_the_run_after_writing_the_report(spark, sf0001)
         load_quality_report(spark, sf0001, title="A title no movie has (1900)")
     written = {r.check_name: r.passed for r in read_saved(spark, "load_quality_report").collect()}
     assert written["title_once"] is False and written["ratings_reconciled"] is True
+
+
+def _nfkc_key(s):
+    return " ".join(unicodedata.normalize("NFKC", s).lower().split()) if s is not None else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_movie_tag_summary_matches_brute_force(spark, data_root, folder):
+    import os
+    import pandas as pd
+    from reelrank.plans.content import movie_tag_summary
+    d = os.path.join(data_root, folder)
+    tags = pd.read_parquet(os.path.join(d, "user_tags.parquet"))
+    tags["key"] = tags["tag"].map(_nfkc_key)
+    tags = tags[tags["key"].notna() & (tags["key"] != "") & (tags["key"].str.len() <= 50)]
+    per = tags.groupby(["movie_id", "key"]).agg(n=("user_id", "nunique"), first=("tagged_at", "min")).reset_index()
+    per = per.sort_values(["movie_id", "n", "key"], ascending=[True, False, True])
+    per["position"] = per.groupby("movie_id").cumcount() + 1
+    want = {(r.movie_id, r.position): (r.key, r.n) for r in per[per["position"] <= 5].itertuples()}
+    got = {(r.movie_id, r.position): (r.tag, r.n_users) for r in movie_tag_summary(spark, d).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_duplicate_titles_match_brute_force(spark, data_root, folder):
+    import os
+    import re
+    import pandas as pd
+    from reelrank.plans.content import catalogue_duplicate_titles
+    d = os.path.join(data_root, folder)
+    m = pd.read_parquet(os.path.join(d, "movies.parquet")).dropna(subset=["movie_id"])
+    latest = m.sort_values(["movie_id", "updated_at"]).groupby("movie_id").tail(1)
+    rows = {}
+    for r in latest.itertuples():
+        title = r.title.strip()
+        year = re.search(r"\(([0-9]{4})\)$", title)
+        key = (_nfkc_key(title), int(year.group(1)) if year else None)
+        rows.setdefault(key, set()).add(int(r.movie_id))
+    want = {k: sorted(v) for k, v in rows.items() if len(v) >= 2}
+    got = {(r.title_key, r.release_year): list(r.movie_ids) for r in catalogue_duplicate_titles(spark, d).collect()}
+    assert got == want
