@@ -7,6 +7,7 @@ rerun after a failed or stopped run leaves a complete table.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import output_root
@@ -34,3 +35,34 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
 
 def read_saved(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path or table_path(spark, name))
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the small file ``path`` holding ``text``; False when it exists, and then it is left as it is.
+
+    A job that writes its output to a folder of its own and names that folder
+    in a marker publishes all of it at once, and only once.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        out = files.create(target, False)
+    except Py4JJavaError as error:
+        if files.exists(target):
+            return False
+        raise error
+    out.write(text.encode())
+    out.close()
+    return True
+
+
+def read_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The texts of all markers in ``folder``, in the order of their names."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    names = sorted(str(f.getPath()) for f in files.listStatus(path) if f.getLen() and not f.getPath().getName().startswith("."))
+    return [row.value for name in names for row in spark.read.text(name, wholetext=True).collect()]
