@@ -70,7 +70,8 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the whole corpus."""
     docs = _table(spark, data_dir, "documents")
-    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    # Labels grow with the documents, so the plan is the one for large tables at every size.
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True)).hint("merge")
     model = domain_score.learn(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
     return docs.select("doc_id", domain_score.score_column("text", spark.sparkContext.broadcast(model)).alias("s")).select("doc_id", "s.*")
 
