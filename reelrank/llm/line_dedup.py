@@ -210,8 +210,9 @@ def without_common_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame,
     # Equal texts lose equal lines, so rows meet their lines by a hash of the text: ids may be null or repeated.
     digest = F.unhex(F.md5(F.col(text_col)))
     maybe = stored(docs.select(digest.alias("of"), F.explode(possible(text_col)).alias("line")), "possible-lines")
-    common = maybe.join(counts.where(F.col("n_docs") >= min_docs).select("line"), "line").groupBy("of").agg(
-        F.collect_set("line").alias("lines"))
+    # Written first, so that the join below can split a text that very many rows hold.
+    common = stored(maybe.join(counts.where(F.col("n_docs") >= min_docs).select("line"), "line").groupBy("of").agg(
+        F.collect_set("line").alias("lines")), "common-lines")
     row, of = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), digest.alias("of")
     joined = docs.select(row, of).join(common, "of", "left")
     return joined.select("row", cut(F.col("row").getField(text_col), "lines").alias("cleaned")).select(
