@@ -200,8 +200,8 @@ def _encode_long(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     begin = F.greatest(F.lit(0), F.col("chunk") * chunk_chars - reach)
     chunks = stored(texts.select("of", F.concat(F.lit(_SPACE), F.replace("text", F.lit(" "), F.lit(_SPACE))).alias("text"),
                                  n_chunks.alias("n"), size.alias("size"), F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk")).select(
-        "of", "chunk", "size", begin.alias("begin"), F.substring(F.col("text"), begin + 1, F.lit(chunk_chars + 2 * reach)).alias("text"))
-        .repartition("of", "chunk"), "chunks")
+        "of", "chunk", "size", begin.alias("begin"), F.substring(F.col("text"), begin + 1, F.lit(chunk_chars + 2 * reach)).alias("text")),
+        "chunks").repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "of", "chunk")
 
     def edges(chunk: int, size: int, begin: int) -> tuple[int, int]:
         return chunk * chunk_chars - begin, min(size, (chunk + 1) * chunk_chars) - begin
