@@ -9,12 +9,18 @@ reproducible.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.session import ensure_checkpoint_dir
 
-DEFAULT_BLOCKS = 10
+#: Blocks that members and movies are each divided into, which is how many tasks a fit can use.  Raise it with the
+#: cluster; a fit is reproducible for one value.
+BLOCKS_CONF = "spark.reelrank.als.blocks"
+
+
+def blocks(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCKS_CONF, "10"))
 
 
 def side_map(id_map: DataFrame, side: str, id_col: str, idx_col: str) -> DataFrame:
@@ -29,12 +35,13 @@ def to_indexed(df: DataFrame, id_map: DataFrame, user_col: str = "user_id", item
 
 def fit_als(indexed: DataFrame, rank: int, max_iter: int = 5, reg: float = 0.1, seed: int = 42,
             implicit: bool = False, alpha: float = 1.0, rating_col: str = "rating",
-            blocks: int = DEFAULT_BLOCKS, nonnegative: bool = False) -> ALSModel:
+            nonnegative: bool = False) -> ALSModel:
     """Fit ALS on ``(u, i, rating)``; λ is scaled by each id's rating count, as MLlib does."""
     ensure_checkpoint_dir(indexed.sparkSession)
+    n_blocks = blocks(indexed.sparkSession)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=implicit, alpha=alpha,
               userCol="u", itemCol="i", ratingCol=rating_col, coldStartStrategy="nan",
-              numUserBlocks=blocks, numItemBlocks=blocks, nonnegative=nonnegative, checkpointInterval=10)
+              numUserBlocks=n_blocks, numItemBlocks=n_blocks, nonnegative=nonnegative, checkpointInterval=10)
     return als.fit(indexed.select("u", "i", rating_col))
 
 

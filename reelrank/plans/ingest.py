@@ -221,12 +221,14 @@ FROM both_sources GROUP BY 1, 2
 
 
 def quality_report(spark: SparkSession, data_dir: str, title: str | None = None,
-                   rating_key: tuple[int, int, float] | None = None) -> DataFrame:
+                   rating_key: tuple[int, int, float] | None = None, current: DataFrame | None = None,
+                   expected_ratings: int | None = None, expected_movies: int | None = None) -> DataFrame:
     """The load checks as rows ``(check_name, observed, expected, passed)``.
 
-    Each table is scanned once for all of its checks: one aggregate over the
-    raw ratings, one over the catalogue export, one over the reduced catalogue
-    and one over the current ratings.
+    ``current`` is the table of current ratings to reconcile (by default it is
+    derived from the raw ratings).  Its rows are counted apart from the raw rows
+    that a later or equal one supersedes, so a row lost on the way shows.  Expected
+    totals of the two raw tables add a check each.
     """
     inp = Inputs(spark, data_dir)
     ratings = inp.ratings
@@ -245,16 +247,22 @@ def quality_report(spark: SparkSession, data_dir: str, title: str | None = None,
                      .agg(F.count(F.lit(1)).alias("n_input"),
                           F.count_if(R.is_valid()).alias("n_valid"),
                           F.count_if(~R.is_valid()).alias("n_quarantined"),
+                          F.count_distinct(F.when(R.is_valid(), F.struct("user_id", "movie_id"))).alias("n_pairs"),
                           F.count_if(F.coalesce(match, F.lit(False))).alias("n_rating_match")))
-    current_rows = inp.current.agg(F.count(F.lit(1)).alias("n_current"))
-    movie_ids = inp.movies.agg(F.count_distinct("movie_id").alias("n_ids"))
+    current_rows = (inp.current if current is None else current).agg(F.count(F.lit(1)).alias("n_current"))
+    movie_ids = inp.movies.agg(F.count_distinct("movie_id").alias("n_ids"), F.count(F.lit(1)).alias("n_movie_rows"))
     cat_counts = (inp.catalogue.join(F.broadcast(wanted), F.lit(True), "left")
                   .agg(F.count(F.lit(1)).alias("n_catalogue"),
                        F.count_if(F.coalesce(F.col("title") == F.col("_t"), F.lit(False)))
                        .alias("n_title_match")))
     one = _one_row(rating_counts, current_rows, movie_ids, cat_counts)
-    superseded = F.col("n_valid") - F.col("n_current")
+    superseded = F.col("n_valid") - F.col("n_pairs")
+    totals = [F.struct(F.lit(name).alias("check_name"), F.col(observed).alias("observed"),
+                       F.lit(expected).cast("bigint").alias("expected"))
+              for name, observed, expected in (("ratings_total", "n_input", expected_ratings),
+                                               ("movies_total", "n_movie_rows", expected_movies)) if expected is not None]
     checks = F.array(
+        *totals,
         F.struct(F.lit("ratings_reconciled").alias("check_name"),
                  (F.col("n_current") + F.col("n_quarantined") + superseded).alias("observed"),
                  F.col("n_input").alias("expected")),
@@ -287,12 +295,13 @@ def _one_row(*aggregates: DataFrame) -> DataFrame:
 
 
 def load_quality_report(spark: SparkSession, data_dir: str, fail_on_error: bool = True, title: str | None = None,
-                        rating_key: tuple[int, int, float] | None = None) -> DataFrame:
+                        rating_key: tuple[int, int, float] | None = None, **expected) -> DataFrame:
     """Write the load-check report, then fail the run if any check failed.
 
     The report is written first, so a failed run still leaves the evidence.
+    ``expected`` takes the other parameters of :func:`quality_report`.
     """
-    report = save_table(quality_report(spark, data_dir, title, rating_key), "load_quality_report")
+    report = save_table(quality_report(spark, data_dir, title, rating_key, **expected), "load_quality_report")
     if fail_on_error:
         failed = report.where(~F.col("passed")).select("check_name").limit(10).collect()
         if failed:

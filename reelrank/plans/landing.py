@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import valid_rating_value
 from reelrank.plans.common_sql import CURRENT_RATINGS_CTE, with_ctes
 from reelrank.plans.inputs import Inputs
-from reelrank.session import output_root
 from reelrank.sources.landing import parse_lines
-from reelrank.storage import save_table
+from reelrank.storage import read_saved, save_table
 
 PARSED_COLUMNS = ["file_name", "line_no", "user_id", "movie_id", "rating", "rated_at", "malformed"]
 
@@ -76,26 +77,42 @@ def merge_ratings(current: DataFrame, landing: DataFrame) -> DataFrame:
     best = F.max(F.struct("rated_at", "_landing", "file_name", "line_no", "rating")).alias("b")
     return (table.unionByName(landed).groupBy("user_id", "movie_id").agg(best)
             .select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.rated_at").alias("rated_at"),
-                    F.when(F.col("b._landing") == 1, F.lit("landing")).otherwise(F.lit("table")).alias("source")))
+                    F.when(F.col("b._landing") == 1, F.lit("landing")).otherwise(F.lit("table")).alias("source"),
+                    F.col("b.file_name").alias("file_name"), F.col("b.line_no").alias("line_no")))
+
+
+MERGED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "source"]
 
 
 def merge_rating_updates(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Upsert valid parsed landing ratings into the current ratings, latest per member and movie winning.
 
-    The merged table is rebuilt from the raw ratings and every landed line, so
-    a rerun after a stop gives the same table; the files merged are recorded
-    in the ``merged_files`` ledger after the table is written.
+    Only files that the ledger does not name are parsed.  Their rows meet the
+    current ratings and the landing rows that won earlier merges, and the result
+    becomes the newest version of the merged table.  The ledger names each
+    file once, also one without a valid line, and is written after the table: a
+    run that stops in between merges the same files again, which changes nothing.
+    Table and ledger belong to one data folder.
     """
     inp = Inputs(spark, data_dir)
-    parsed = parse_lines(inp.raw_rating_lines)
-    landing = parsed.where(~F.col("malformed") & valid_rating_value("rating"))
+    of_folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    merged_name, ledger_name = f"merged_current_ratings/{of_folder}", f"merged_files/{of_folder}"
+    before, ledger = read_saved(spark, merged_name), read_saved(spark, ledger_name)
+    lines = inp.raw_rating_lines
+    if ledger is not None:
+        lines = lines.join(ledger.select("file_name"), "file_name", "left_anti")
+    landing = parse_lines(lines).where(~F.col("malformed") & valid_rating_value("rating")).select(
+        "user_id", "movie_id", "rating", "rated_at", "file_name", "line_no")
+    if before is not None:
+        landing = landing.unionByName(before.where(F.col("source") == "landing").select(landing.columns))
     merged = merge_ratings(inp.current, landing)
     if not write:
-        return merged
-    merged = save_table(merged, "merged_current_ratings")
-    files = landing.select("file_name").distinct().withColumn("merged_at", F.current_timestamp())
-    files.write.mode("append").parquet(f"{output_root(spark)}/merged_files")
-    return merged
+        return merged.select(MERGED_COLUMNS)
+    merged = save_table(merged, merged_name)
+    files = lines.select("file_name").distinct().withColumn("merged_at", F.current_timestamp())
+    if ledger is None or not files.isEmpty():
+        save_table(files if ledger is None else ledger.unionByName(files), ledger_name)
+    return merged.select(MERGED_COLUMNS)
 
 
 MERGE_RATING_UPDATES_SQL = with_ctes(CURRENT_RATINGS_CTE, LANDING_PARSE_CTE, body="""

@@ -7,6 +7,8 @@ only read settings from the session so that a cluster's configuration
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.reelrank.output.dir"
@@ -44,14 +46,25 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
     ``spark.reelrank.output.dir`` when set, else ``<warehouse>/reelrank``.
-    Both are expected to live on storage every executor can reach.
+    Both must live on storage every executor can reach.  On a cluster, a
+    warehouse that was left at its default in the driver's working directory
+    is refused.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/reelrank"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if is_machine_local(spark.sparkContext.master, warehouse):
+            raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that all executors share; {warehouse} is local to the driver")
+        root = warehouse + "/reelrank"
     return root.rstrip("/")
 
 
+def is_machine_local(master: str, warehouse: str) -> bool:
+    """Is ``warehouse`` Spark's default folder in the working directory, while executors run on other machines?"""
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    return not master.startswith("local") and warehouse.removeprefix("file:").replace("//", "/") == default
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, registering it with the context.
 
@@ -68,7 +81,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         folder = output_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

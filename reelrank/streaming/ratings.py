@@ -144,9 +144,11 @@ def _trending_batch(spark: SparkSession, folder: str, k: int):
         prev = clock.read(before=batch_id).agg(F.max("clock")).scalar()
         now = clock.read(before=batch_id + 1).agg(F.max("clock")).scalar()
         closes = F.timestamp_micros(F.unix_micros("window_start") + F.lit(WINDOW_CLOSES_AFTER_MICROS))
-        newly = (closes <= now) & (prev.isNull() | (closes > prev))
-        seen = pairs.read(before=batch_id + 1).where(newly).distinct()
-        out.write(_top_movies(seen, k), batch_id)
+        so_far = pairs.read(before=batch_id + 1)
+        touched = so_far.where(F.col("batch_id") == batch_id).select("window_start").distinct().withColumn("_touched", F.lit(True))
+        due = so_far.drop("batch_id").distinct().join(touched, "window_start", "left").where(
+            (closes <= now) & (prev.isNull() | (closes > prev) | F.coalesce("_touched", F.lit(False))))
+        out.write(_top_movies(due, k), batch_id)
 
     return handle
 
@@ -155,10 +157,11 @@ def start_trending(spark: SparkSession, source: str, folder: str, k: int = 10, f
     """Start the hourly trending stream.
 
     Each batch lands the distinct (hour, movie, member) triples of its valid,
-    on-time rows and the batch's arrival clock (largest ``ingested_at``).  An
-    hour can no longer change once the clock passes its end plus the six
-    hours of allowed lateness; the batch that passes that point writes the
-    hour's top movies, once.
+    on-time rows and the batch's arrival clock (largest ``ingested_at``).  When
+    the clock passes the end of an hour plus the six hours of allowed lateness,
+    the batch writes the hour's top movies.  A file that comes out of order may
+    still bring on-time rows of a closed hour; its batch writes that hour again,
+    and readers take the newest version.
     """
     rows = file_stream(spark, source, RATINGS_SCHEMA, files_per_batch)
     return (rows.writeStream.foreachBatch(_trending_batch(spark, folder, k))
@@ -166,7 +169,10 @@ def start_trending(spark: SparkSession, source: str, folder: str, k: int = 10, f
 
 
 def emitted_trending(spark: SparkSession, folder: str) -> DataFrame:
-    return Changelog(spark, f"{folder}/windows", TRENDING_SCHEMA).read().drop("batch_id")
+    """The newest version of every closed hour."""
+    versions = Changelog(spark, f"{folder}/windows", TRENDING_SCHEMA).read()
+    newest = versions.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(newest, ["window_start", "batch_id"]).select(*TRENDING_SCHEMA.fieldNames())
 
 
 def open_trending(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -108,8 +108,8 @@ def test_similar_movies_by_factors(spark, sf0001):
 
 def test_segments_assign_nearest_centre(spark, sf0001):
     seg = models.user_segments_kmeans(spark, sf0001).collect()
-    run = models.load_or_train(spark, sf0001)
-    centres = {r.cluster: np.array(r.centre) for r in spark.read.parquet(f"{run.folder}/segment_centres").collect()}
+    folder = models.segments_folder(spark, sf0001)
+    centres = {r.cluster: np.array(r.centre) for r in spark.read.parquet(f"{folder}/segment_centres").collect()}
     _, model, id_map = models._full_model(spark, sf0001)
     vecs = {r.user_id: np.array(r.vec) for r in als.user_factor_table(model, id_map).collect()}
     assert sorted(r.user_id for r in seg) == sorted(vecs)
