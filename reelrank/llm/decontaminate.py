@@ -23,7 +23,7 @@ from reelrank.llm.texts import utf8
 
 WINDOW_WORDS = 10
 #: Words of a shard, one suffix array; a longer document is a shard of its own.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 #: Words of benchmark text that one index may hold; more text is looked up index by index.
 INDEX_WORDS = 1 << 22
 

@@ -89,7 +89,7 @@ class PieceEncoder(PartEncoder):
             return True  # characters without a piece join nothing
         found = self.fitting.get((left, right))
         if found is None:
-            if len(self.fitting) > 1_000_000:
+            if len(self.fitting) > 200_000:
                 self.fitting.clear()
             # The newline, which joins nothing, keeps the library's own blank apart.
             ids = self.library.encode("\n" + (left + right).replace(_SPACE, " "))
@@ -183,7 +183,9 @@ def decode_column(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(arrays: pa.Array) -> pa.Array:
-        return pa.array([encoder(model).library.decode(own) if own else "" for own in arrays.to_pylist()], pa.string())
+        decode = encoder(model).library.decode
+        # Row by row: the ids of a whole batch as Python numbers would take some hundred megabytes.
+        return pa.array([decode(own.as_py()) if own.is_valid and len(own) else "" for own in arrays], pa.string())
 
     return decoded(ids)
 
