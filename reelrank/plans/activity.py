@@ -24,6 +24,33 @@ SELECT user_id, count(*) AS n_ratings, avg(rating) AS avg_rating, min(rating) AS
 FROM current_ratings GROUP BY user_id""")
 
 
+def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members of each sign-up month have an event in the months that follow (UTC months).
+
+    Events are reduced to one row per member and month before they meet the
+    members.  Months without an active member have no row.
+    """
+    inp = Inputs(spark, data_dir)
+    members = inp.members.select("user_id", utc_month("signup_at").alias("cohort_month")).distinct()
+    sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("n_members"))
+    active = inp.raw_events.select("user_id", utc_month("event_at").alias("month")).distinct()
+    since = F.round(F.months_between("month", "cohort_month")).cast("int")
+    counts = (active.join(members, "user_id").where(F.col("month") >= F.col("cohort_month"))
+              .groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("n_active")))
+    return counts.join(sizes, "cohort_month").select("cohort_month", "months_since", "n_members", "n_active",
+                                                     (F.col("n_active") / F.col("n_members")).alias("retention"))
+
+
+MEMBER_RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', CAST(timezone('UTC', signup_at) AS DATE)) AS DATE) AS cohort_month FROM members),
+sizes AS (SELECT cohort_month, count(*) AS n_members FROM m GROUP BY 1),
+e AS (SELECT DISTINCT user_id, CAST(date_trunc('month', CAST(timezone('UTC', event_at) AS DATE)) AS DATE) AS month FROM watch_events)
+SELECT m.cohort_month, CAST(date_diff('month', m.cohort_month, e.month) AS INTEGER) AS months_since, any_value(s.n_members) AS n_members,
+       count(*) AS n_active, count(*) / any_value(s.n_members) AS retention
+FROM m JOIN e ON m.user_id = e.user_id AND e.month >= m.cohort_month JOIN sizes s ON s.cohort_month = m.cohort_month
+GROUP BY 1, 2"""
+
+
 def monthly_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume, active members and movies, mean rating and newly active members (UTC months)."""
     current = Inputs(spark, data_dir).current.withColumn("month", utc_month("rated_at"))

@@ -84,6 +84,15 @@ def merge_ratings(current: DataFrame, landing: DataFrame) -> DataFrame:
 MERGED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "source"]
 
 
+def _of_folder(table: str, data_dir: str) -> str:
+    return f"{table}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def ledger_of(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The landing files of a data folder that were merged, with the time; None before the first merge."""
+    return read_saved(spark, _of_folder("merged_files", data_dir))
+
+
 def merge_rating_updates(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Upsert valid parsed landing ratings into the current ratings, latest per member and movie winning.
 
@@ -95,9 +104,8 @@ def merge_rating_updates(spark: SparkSession, data_dir: str, write: bool = True)
     Table and ledger belong to one data folder.
     """
     inp = Inputs(spark, data_dir)
-    of_folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    merged_name, ledger_name = f"merged_current_ratings/{of_folder}", f"merged_files/{of_folder}"
-    before, ledger = read_saved(spark, merged_name), read_saved(spark, ledger_name)
+    merged_name = _of_folder("merged_current_ratings", data_dir)
+    before, ledger = read_saved(spark, merged_name), ledger_of(spark, data_dir)
     lines = inp.raw_rating_lines
     if ledger is not None:
         lines = lines.join(ledger.select("file_name"), "file_name", "left_anti")
@@ -111,7 +119,7 @@ def merge_rating_updates(spark: SparkSession, data_dir: str, write: bool = True)
     merged = save_table(merged, merged_name)
     files = lines.select("file_name").distinct().withColumn("merged_at", F.current_timestamp())
     if ledger is None or not files.isEmpty():
-        save_table(files if ledger is None else ledger.unionByName(files), ledger_name)
+        save_table(files if ledger is None else ledger.unionByName(files), _of_folder("merged_files", data_dir))
     return merged.select(MERGED_COLUMNS)
 
 
