@@ -48,6 +48,7 @@ class DomainModel:
 
     def losses(self, points: np.ndarray) -> np.ndarray:
         """Loss of each character in nats under both models."""
+        points = np.concatenate(([_START], points)).astype(points.dtype)  # what the first character follows
         grams = _grams(points)
         found = np.empty((2, len(points)))
         for row, table in enumerate(self.counts):
@@ -58,7 +59,7 @@ class DomainModel:
                 chance = (np.minimum(seen, before) + SMOOTHING * chance) / (before + SMOOTHING)
                 before = np.concatenate(([float(table[-1])], seen[:-1]))
             found[row] = -np.log(chance)
-        return found
+        return found[:, 1:]
 
 
 def learn(docs: DataFrame, wanted: Column, text_col: str = "text") -> DomainModel:
