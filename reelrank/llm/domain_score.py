@@ -76,7 +76,8 @@ def learn(docs: DataFrame, wanted: Column, text_col: str = "text") -> DomainMode
         for batch in batches:
             flags = np.asarray(batch.column(1).fill_null(False).to_numpy(zero_copy_only=False), dtype=bool)
             for row, texts in enumerate((batch.column(0).filter(pa.array(flags)), batch.column(0).filter(pa.array(~flags)))):
-                for points, _ in blocks(texts, _GAP):
+                # Every block costs a pass over the whole table, so blocks are large here.
+                for points, _ in blocks(texts, _GAP, block_chars=1 << 20):
                     grams = _grams(points)
                     chars[row] += np.bincount(grams[0], minlength=size)
                     counts[row] += np.bincount(np.concatenate(grams[1:]), minlength=size)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.session import ensure_checkpoint_dir
 
 #: Code points that one block of array work holds (a longer text is a block of its own).
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 17
 
 
 def utf8(texts: pa.Array) -> Iterator[bytes]:
