@@ -142,8 +142,8 @@ def _brute_pairs(entries, min_common):
     return out
 
 
-@pytest.mark.parametrize("block,chunk", [(1024, 8192), (7, 5)])
-def test_pair_sums_match_brute_force(spark, block, chunk):
+@pytest.mark.parametrize("block,chunk,batch", [(1024, 8192, 10000), (7, 5, 10000), (30, 1, 17)])
+def test_pair_sums_match_brute_force(spark, block, chunk, batch):
     rnd = random.Random(5)
     entries = set()
     for e in range(60):
@@ -153,8 +153,14 @@ def test_pair_sums_match_brute_force(spark, block, chunk):
         entries.add((e, 999, 3.0))
     rows = list({(e, c): (e, c, v) for e, c, v in entries}.values())
     df = spark.createDataFrame(rows, "e bigint, c bigint, v double")
-    got = {(r.a, r.b): (r.n_common, r.sum_ab, r.sum_aa, r.sum_bb)
-           for r in pair_sums(df, "e", "c", "v", min_common=3, block=block, chunk=chunk).collect()}
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch)  # groups and columns that go on over several batches
+    try:
+        found = pair_sums(df, "e", "c", "v", min_common=3, block=block, chunk=chunk).collect()
+    finally:
+        spark.conf.set(setting, before)
+    got = {(r.a, r.b): (r.n_common, r.sum_ab, r.sum_aa, r.sum_bb) for r in found}
     want = _brute_pairs(rows, 3)
     assert got.keys() == want.keys()
     for k, v in want.items():
