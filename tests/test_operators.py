@@ -167,8 +167,8 @@ def test_pair_sums_match_brute_force(spark, block, chunk, batch):
         assert got[k] == pytest.approx(v)
 
 
-@pytest.mark.parametrize("broadcast_limit", [10**6, 0])
-def test_top_k_dot_matches_brute_force(spark, broadcast_limit):
+@pytest.mark.parametrize("query_block,candidate_block", [(9, 13), (4096, 65536)])
+def test_top_k_dot_matches_brute_force(spark, query_block, candidate_block):
     rng = np.random.default_rng(1)
     q = rng.normal(size=(40, 3))
     c = rng.normal(size=(70, 3))
@@ -179,8 +179,8 @@ def test_top_k_dot_matches_brute_force(spark, broadcast_limit):
     cdf = spark.createDataFrame([(big + j, c[j].tolist()) for j in range(70)], "id bigint, vec array<double>")
     xdf = spark.createDataFrame([(big + i, big + j) for i, j in sorted(excl)], "id bigint, other bigint")
     got = {}
-    for r in top_k_dot(qdf, cdf, 4, exclude=xdf, query_block=9, candidate_block=13,
-                       broadcast_limit=broadcast_limit).collect():
+    for r in top_k_dot(qdf, cdf, 4, exclude=xdf, query_block=query_block,
+                       candidate_block=candidate_block).collect():
         got.setdefault(r.qid - big, []).append((r.position, r.cid - big))
     for i in range(40):
         scores = [(-float(q[i] @ c[j]), j) for j in range(70) if (i, j) not in excl]
@@ -188,10 +188,8 @@ def test_top_k_dot_matches_brute_force(spark, broadcast_limit):
         assert [cid for _, cid in sorted(got[i])] == want
 
 
-@pytest.mark.parametrize("broadcast_limit,dense_min", [(10**6, 256), (10**6, 2), (0, 256)])
-def test_top_k_sparse_dot_matches_brute_force(spark, broadcast_limit, dense_min, monkeypatch):
-    from reelrank.operators import sparse_topk
-    monkeypatch.setattr(sparse_topk, "DENSE_MIN", dense_min)
+@pytest.mark.parametrize("query_block,candidate_block", [(8, 16), (1024, 512)])
+def test_top_k_sparse_dot_matches_brute_force(spark, query_block, candidate_block):
     rnd = random.Random(2)
     qe = {(u, f): rnd.choice([0.5, 1.0, 2.0]) for u in range(30) for f in rnd.sample(range(25), 5)}
     ce = {(m, f): 1.0 for m in range(50) for f in rnd.sample(range(25), 3)}
@@ -201,8 +199,8 @@ def test_top_k_sparse_dot_matches_brute_force(spark, broadcast_limit, dense_min,
     cdf = spark.createDataFrame([(m, f + big, v) for (m, f), v in ce.items()], "id bigint, col bigint, val double")
     xdf = spark.createDataFrame(sorted(excl), "id bigint, other bigint")
     got = {}
-    for r in top_k_sparse_dot(qdf, cdf, 5, exclude=xdf, query_block=8, candidate_block=16,
-                              broadcast_limit=broadcast_limit).collect():
+    for r in top_k_sparse_dot(qdf, cdf, 5, exclude=xdf, query_block=query_block,
+                              candidate_block=candidate_block).collect():
         got.setdefault(r.qid, []).append((r.position, r.cid))
     for u in range(30):
         scores = []
