@@ -84,15 +84,24 @@ def write_marker(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
-def read_markers(spark: SparkSession, folder: str, newest: bool = False) -> list[str]:
-    """The texts of all markers in ``folder``, in the order of their names, or only that of the last name."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+def _markers(spark: SparkSession, folder: str) -> tuple:
+    """The file system of ``folder`` and the paths of its markers, in the order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(path):
-        return []
-    found = sorted((f.getPath() for f in files.listStatus(path) if f.getLen() and not f.getPath().getName().startswith(".")),
-                   key=lambda p: p.getName())
+        return files, []
+    found = [f.getPath() for f in files.listStatus(path) if f.getLen() and not f.getPath().getName().startswith(".")]
+    return files, sorted(found, key=lambda p: p.getName())
+
+
+def marker_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all markers in ``folder``, in order."""
+    return [p.getName() for p in _markers(spark, folder)[1]]
+
+
+def read_markers(spark: SparkSession, folder: str, newest: bool = False) -> list[str]:
+    """The texts of all markers in ``folder``, in the order of their names, or only that of the last name."""
+    files, found = _markers(spark, folder)
     texts = []
     for marker in found[-1:] if newest else found:
         stream = files.open(marker)

@@ -14,7 +14,7 @@ from reelrank.plans.common_sql import CURRENT_RATINGS_CTE, with_ctes
 from reelrank.plans.ingest import CLEAN_RATINGS_SQL
 from reelrank.plans.popularity import MOVIE_RATING_STATS_SQL
 from reelrank.sources.tables import RATINGS_SCHEMA, table_location
-from reelrank.streaming.common import Changelog, file_stream, run_to_end, stream_folder
+from reelrank.streaming.common import Changelog, MergedTable, file_stream, run_to_end, stream_folder
 
 CURRENT_SCHEMA = T.StructType([f for f in RATINGS_SCHEMA.fields])
 STATS_DELTA_SCHEMA = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("d_count", T.LongType()),
@@ -50,42 +50,44 @@ def stream_rating_ingest(spark: SparkSession, data_dir: str, folder: str | None
 STREAM_RATING_INGEST_SQL = with_ctes(CURRENT_RATINGS_CTE, body="SELECT DISTINCT * FROM valid_ratings")
 
 
-def _current_changelog(spark: SparkSession, folder: str) -> Changelog:
-    return Changelog(spark, f"{folder}/current_changes", CURRENT_SCHEMA)
+def current_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The streamed current ratings: the latest row for each member and movie."""
+    return MergedTable(spark, f"{folder}/current_ratings", CURRENT_SCHEMA, latest_per_pair)
 
 
-def resolve_current(changes: DataFrame) -> DataFrame:
-    """The current-ratings table from its changelog: latest row per (member, movie)."""
-    return latest_per_pair(changes.select(*RATING_COLUMNS))
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("movie_id").agg(F.sum("d_count").alias("d_count"), F.sum("d_sum").alias("d_sum"))
+
+
+def stats_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The streamed count and sum of each movie's current ratings."""
+    return MergedTable(spark, f"{folder}/movie_totals", STATS_DELTA_SCHEMA, _add_up)
 
 
 def _upsert_batch(spark: SparkSession, folder: str, with_stats: bool):
-    current = _current_changelog(spark, folder)
-    deltas = Changelog(spark, f"{folder}/stats_deltas", STATS_DELTA_SCHEMA)
+    current, totals = current_table(spark, folder), stats_table(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_per_pair(batch.where(R.is_valid()))
+        current.write(latest_per_pair(batch.where(R.is_valid())), batch_id)
         if with_stats:
-            before = resolve_current(current.read(before=batch_id)).select(
-                "user_id", "movie_id", F.struct("rated_at", "ingested_at", "rating").alias("old"))
-            new = winners.select("user_id", "movie_id", F.struct("rated_at", "ingested_at", "rating").alias("new"))
+            version = F.struct("rated_at", "ingested_at", "rating")
+            new = current.read(since=batch_id, before=batch_id + 1).select("user_id", "movie_id", version.alias("new"))
+            before = current.table(before=batch_id).select("user_id", "movie_id", version.alias("old"))
             changed = new.join(before, ["user_id", "movie_id"], "left").where(
                 F.col("old").isNull() | (F.col("new") > F.col("old")))
-            delta = changed.groupBy("movie_id").agg(
+            totals.write(changed.groupBy("movie_id").agg(
                 F.count_if(F.col("old").isNull()).alias("d_count"),
-                F.sum(F.col("new.rating") - F.coalesce(F.col("old.rating"), F.lit(0.0))).alias("d_sum"))
-            deltas.write(delta, batch_id)
-        current.write(winners, batch_id)
+                F.sum(F.col("new.rating") - F.coalesce(F.col("old.rating"), F.lit(0.0))).alias("d_sum")), batch_id)
 
     return handle
 
 
 def start_current_ratings(spark: SparkSession, source: str, folder: str, with_stats: bool = False,
                           files_per_batch: int | None = None):
-    """Start the upsert stream: each micro-batch's latest valid row per pair goes to the changelog.
+    """Start the upsert stream: each micro-batch's latest valid row per pair is merged into the keyed table.
 
-    With ``with_stats``, each batch also records per-movie count and sum
-    changes against the table as it stood before the batch.
+    With ``with_stats``, each batch also brings the movie totals up to date, by
+    what it changes in the table as it stood before the batch.
     """
     rows = file_stream(spark, source, RATINGS_SCHEMA, files_per_batch)
     name = "stats" if with_stats else "current"
@@ -97,7 +99,7 @@ def stream_current_ratings(spark: SparkSession, data_dir: str, folder: str | Non
     """Maintain the current-ratings table from the rating stream; return the table after catching up."""
     folder = folder or stream_folder(spark, "current_ratings", data_dir)
     run_to_end(start_current_ratings(spark, table_location(data_dir, "ratings"), folder))
-    return resolve_current(_current_changelog(spark, folder).read())
+    return current_table(spark, folder).table()
 
 
 STREAM_CURRENT_RATINGS_SQL = CLEAN_RATINGS_SQL
@@ -107,10 +109,8 @@ def stream_movie_stats(spark: SparkSession, data_dir: str, folder: str | None =
     """Per-movie count and mean of current ratings kept up to date by the rating stream."""
     folder = folder or stream_folder(spark, "movie_stats", data_dir)
     run_to_end(start_current_ratings(spark, table_location(data_dir, "ratings"), folder, with_stats=True))
-    deltas = Changelog(spark, f"{folder}/stats_deltas", STATS_DELTA_SCHEMA).read()
-    return (deltas.groupBy("movie_id").agg(F.sum("d_count").alias("n_ratings"), F.sum("d_sum").alias("_sum"))
-            .where(F.col("n_ratings") > 0)
-            .select("movie_id", F.col("n_ratings").cast("bigint"), (F.col("_sum") / F.col("n_ratings")).alias("avg_rating")))
+    return stats_table(spark, folder).table().where("d_count > 0").select(
+        "movie_id", F.col("d_count").alias("n_ratings"), (F.col("d_sum") / F.col("d_count")).alias("avg_rating"))
 
 
 STREAM_MOVIE_STATS_SQL = MOVIE_RATING_STATS_SQL

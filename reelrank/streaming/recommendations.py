@@ -23,24 +23,22 @@ from reelrank.plans import models
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.tables import RATINGS_SCHEMA, table_location
 from reelrank.streaming.common import Changelog, file_stream, run_to_end, stream_folder
-from reelrank.streaming.ratings import CURRENT_SCHEMA, resolve_current
+from reelrank.streaming.ratings import current_table
 
 LIST_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("position", T.IntegerType()),
                             T.StructField("movie_id", T.LongType()), T.StructField("score", T.FloatType())])
 
 
 def _refresh_batch(spark: SparkSession, folder: str, item_factors: DataFrame, rank: int, reg: float, k: int):
-    current = Changelog(spark, f"{folder}/current_changes", CURRENT_SCHEMA)
-    lists = Changelog(spark, f"{folder}/lists", LIST_SCHEMA)
+    current, lists = current_table(spark, folder), Changelog(spark, f"{folder}/lists", LIST_SCHEMA)
     fixed = item_factors.select("movie_id", *[F.col("vec")[i].cast("double").alias(c)
                                               for i, c in enumerate(factor_cols(rank))])
     vectors = item_factors.select(F.col("movie_id").alias("id"), "vec")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current.write(latest_per_pair(batch.where(R.is_valid())), batch_id)
-        table = resolve_current(current.read(before=batch_id + 1))
-        touched = current.read(before=batch_id + 1).where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        theirs = table.join(touched, "user_id", "left_semi")
+        touched = current.read(since=batch_id, before=batch_id + 1).select("user_id").distinct()
+        theirs = current.table(before=batch_id + 1).join(touched, "user_id", "left_semi")
         users = solve_side(theirs, fixed, "user_id", "movie_id", reg, rank)
         user_vecs = users.select(F.col("user_id").alias("id"),
                                  F.array(*[F.col(c) for c in factor_cols(rank)]).alias("vec"))
