@@ -14,13 +14,12 @@ from reelrank.plans.inputs import Inputs
 from reelrank.storage import save_table
 
 
-def clean_ratings(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings: valid rows only, the latest per member and movie.
 
-    Written as the ``current_ratings`` table every rating analysis reads.
+    This is the stored table that every rating analysis reads.
     """
-    current = Inputs(spark, data_dir).current
-    return save_table(current, "current_ratings") if write else current
+    return Inputs(spark, data_dir).current
 
 
 CLEAN_RATINGS_SQL = with_ctes(CURRENT_RATINGS_CTE, body="SELECT * FROM current_ratings")
@@ -46,10 +45,9 @@ WHERE movie_id IS NULL OR rated_at IS NULL OR rating IS NULL OR isnan(rating)
 """
 
 
-def ingest_movie_catalogue(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """One current row per movie: trimmed title, release year, genre list; written as ``catalogue``."""
-    cat = Inputs(spark, data_dir).catalogue
-    return save_table(cat, "catalogue") if write else cat
+def ingest_movie_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per movie: trimmed title, release year, genre list; the stored table that other jobs read."""
+    return Inputs(spark, data_dir).catalogue
 
 
 INGEST_MOVIE_CATALOGUE_SQL = with_ctes(CATALOGUE_CTE, body="SELECT * FROM catalogue")

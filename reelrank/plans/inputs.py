@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import cleaning
-from reelrank.sources.tables import read_table
+from reelrank.session import output_root
+from reelrank.sources.tables import file_version, read_table, table_location
+from reelrank.storage import built_once
+
+#: Raise this when a cleaning rule changes, so that tables cleaned by the old rules are not read again.
+CLEANING_RULES = 1
 
 
 class Inputs:
     """The tables of one data folder, raw and cleaned.
 
-    Nothing is read until a property is used; every property is a lazy
-    DataFrame, so Catalyst prunes columns and pushes filters into the scans.
+    Nothing is read until a property is used.  Current ratings and the
+    catalogue are cleaned once and stored; all jobs read the stored rows until
+    the raw files change.  The other properties are lazy reads of raw tables.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -25,6 +32,12 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _cleaned(self, name: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = clean(self.table(name))
+        version = file_version(self.spark, table_location(self.data_dir, name))
+        folder = built_once(self.spark, f"{output_root(self.spark)}/cleaned/{name}/{CLEANING_RULES}-{version}", rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     @cached_property
     def ratings(self) -> DataFrame:
         return self.table("ratings")
@@ -36,11 +49,11 @@ class Inputs:
     @cached_property
     def current(self) -> DataFrame:
         """Current ratings: valid rows, latest per member and movie."""
-        return cleaning.current_ratings(self.ratings)
+        return self._cleaned("ratings", cleaning.current_ratings)
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        return cleaning.catalogue(self.movies)
+        return self._cleaned("movies", cleaning.catalogue)
 
     @cached_property
     def members(self) -> DataFrame:

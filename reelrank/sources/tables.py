@@ -7,6 +7,7 @@ projection reads only the columns it needs and filters reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RATINGS_SCHEMA = T.StructType([
@@ -87,3 +88,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_location(data_dir, name))
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """A name for the present files under ``path``: it changes when one comes, goes or is written again.
+
+    Only names, sizes and times are read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("sign")).first()
+    return f"{found.n}-{(found.sign or 0) % (1 << 64):016x}"

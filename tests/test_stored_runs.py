@@ -46,6 +46,17 @@ def test_changed_ratings_lead_to_a_new_fit(spark, sf0001, changing):
     assert {r.user_id for r in lists.collect()} == set(before), "lists handed out before the retrain stay readable"
 
 
+def test_analyses_read_ratings_cleaned_once_until_the_files_change(spark, sf0001, changing):
+    stats = activity.user_activity_stats(spark, changing)
+    read = stats.inputFiles()
+    assert read and not [f for f in read if "/ratings.parquet" in f]
+    assert activity.user_activity_stats(spark, changing).inputFiles() == read
+    gone = stats.agg(F.min("user_id")).first()[0]
+    ratings = spark.read.parquet(os.path.join(sf0001, "ratings.parquet")).where(F.col("user_id") != gone)
+    ratings.write.mode("overwrite").parquet(f"{changing}/ratings.parquet")
+    assert {r.user_id for r in stats.collect()} - {r.user_id for r in activity.user_activity_stats(spark, changing).collect()} == {gone}
+
+
 def test_later_versions_leave_earlier_ones_readable(spark):
     first = save_table(spark.range(3), "versions")
     second = save_table(spark.range(5), "versions")
