@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,6 +131,10 @@ def _top_movies(pairs: DataFrame, k: int) -> DataFrame:
             .select("window_start", F.col("position").cast("int"), "movie_id", "n_ratings"))
 
 
+def _time(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def _trending_batch(spark: SparkSession, folder: str, k: int):
     pairs = Changelog(spark, f"{folder}/pairs", PAIR_SCHEMA)
     clock = Changelog(spark, f"{folder}/clock", CLOCK_SCHEMA)
@@ -141,13 +145,19 @@ def _trending_batch(spark: SparkSession, folder: str, k: int):
         pairs.write(on_time.select(utc_hour("rated_at").alias("window_start"), "movie_id", "user_id").distinct(),
                     batch_id)
         clock.write(batch.agg(F.max("ingested_at").alias("clock")), batch_id)
-        prev = clock.read(before=batch_id).agg(F.max("clock")).scalar()
-        now = clock.read(before=batch_id + 1).agg(F.max("clock")).scalar()
-        closes = F.timestamp_micros(F.unix_micros("window_start") + F.lit(WINDOW_CLOSES_AFTER_MICROS))
-        so_far = pairs.read(before=batch_id + 1)
-        touched = so_far.where(F.col("batch_id") == batch_id).select("window_start").distinct().withColumn("_touched", F.lit(True))
+        newest = F.unix_micros(F.max("clock"))
+        prev = clock.read(before=batch_id).agg(newest).first()[0]
+        now = clock.read(before=batch_id + 1).agg(newest).first()[0]
+        touched = pairs.read(since=batch_id, before=batch_id + 1).select("window_start").distinct().withColumn("_touched", F.lit(True))
+        # Hours that close now or have new rows.  As plain values, the bounds let the scan skip files of other hours.
+        first = touched.agg(F.unix_micros(F.min("window_start"))).first()[0]
+        closed_before = None if prev is None else prev - WINDOW_CLOSES_AFTER_MICROS
+        so_far = pairs.read(before=batch_id + 1).where(
+            F.col("window_start") <= _time(None if now is None else now - WINDOW_CLOSES_AFTER_MICROS))
+        if closed_before is not None:
+            so_far = so_far.where(F.col("window_start") >= _time(closed_before if first is None else min(closed_before, first)))
         due = so_far.drop("batch_id").distinct().join(touched, "window_start", "left").where(
-            (closes <= now) & (prev.isNull() | (closes > prev) | F.coalesce("_touched", F.lit(False))))
+            F.lit(closed_before is None) | (F.col("window_start") > _time(closed_before)) | F.coalesce("_touched", F.lit(False)))
         out.write(_top_movies(due, k), batch_id)
 
     return handle
