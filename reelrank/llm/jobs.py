@@ -72,8 +72,8 @@ def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     # Labels grow with the documents, so the plan is the one for large tables at every size.
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True)).hint("merge")
-    model = domain_score.learn(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
-    return docs.select("doc_id", domain_score.score_column("text", spark.sparkContext.broadcast(model)).alias("s")).select("doc_id", "s.*")
+    counts = domain_score.learn(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
+    return domain_score.score(docs.select("doc_id", "text"), counts).select("doc_id", "scored.*")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,9 +30,8 @@ def test_losses_match_plain_counting_and_order_does_not_matter(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean")
     results = []
     for shaped in (docs.coalesce(1), docs.repartition(5, "text")):
-        model = domain_score.learn(shaped, F.col("wanted"))
-        column = domain_score.score_column("text", spark.sparkContext.broadcast(model))
-        results.append({r.doc_id: tuple(r.s) for r in shaped.select("doc_id", column.alias("s")).collect()})
+        counts = domain_score.learn(shaped, F.col("wanted"))
+        results.append({r.doc_id: tuple(r.scored) for r in domain_score.score(shaped, counts).collect()})
     assert results[0].keys() == results[1].keys()
     for i, one in results[0].items():
         assert one == pytest.approx(results[1][i], abs=1e-7) if one[0] else results[1][i] == one == (0, None, None, None)
@@ -47,7 +47,6 @@ def test_losses_match_plain_counting_and_order_does_not_matter(spark, rows):
     every = counts([t or "" for _, t, _ in rows])
     wanted = counts([t or "" for _, t, w in rows if w])
     vocabulary = sum(len(g) == 1 for (g,) in every)
-    apart = []
     for i, text, _ in rows[::7]:
         for place, c in ((1, wanted), (2, every)):
             total = sum(n for (g,), n in c.items() if len(g) == 1)
@@ -60,20 +59,28 @@ def test_losses_match_plain_counting_and_order_does_not_matter(spark, rows):
                     p = (c[(padded[j - k:j + 1],)] + 5 * p) / (before + 5)
                 loss -= math.log(p)
             if text:
-                apart.append(abs(results[0][i][place] * len(text) / loss - 1))
-    # Two of the about 2,000 runs of characters may share a table entry, which shows in the texts that hold them.
-    assert max(apart) < 0.1 and sum(a < 1e-4 for a in apart) >= 0.8 * len(apart)
+                assert results[0][i][place] == pytest.approx(loss / len(text), rel=1e-9)
 
 
 def test_unseen_documents_of_the_wanted_kind_score_lower(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean")
-    model = spark.sparkContext.broadcast(domain_score.learn(docs, F.col("wanted")))
-    got = {r.doc_id: r.score for r in docs.where("doc_id >= 60").select("doc_id", domain_score.score_column("text", model).score.alias("score")).collect()}
+    counts = domain_score.learn(docs, F.col("wanted"))
+    got = {r.doc_id: r.scored.score for r in domain_score.score(docs.where("doc_id >= 60"), counts).collect()}
     assert max(s for i, s in got.items() if i % 4 == 0) < min(s for i, s in got.items() if i % 4)
 
 
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "text string, wanted boolean")
-    model = domain_score.learn(docs, F.col("wanted"))
-    one = spark.createDataFrame([("abc",)], "text string").select(domain_score.score_column("text", spark.sparkContext.broadcast(model)).alias("s")).first()
-    assert one.s.score == 0.0 and one.s.n_chars == 3
+    counts = domain_score.learn(docs, F.col("wanted"))
+    one = domain_score.score(spark.createDataFrame([("abc",)], "text string"), counts).first()
+    assert one.scored.score == 0.0 and one.scored.n_chars == 3
+    assert domain_score.score(docs, counts).count() == 0
+
+
+def test_more_characters_than_16_bits_number(spark):
+    # Made up for the test: every character from U+10000 on once, then a few again.
+    text = "".join(map(chr, range(0x10000, 0x10000 + 70_000))) + "abcabc"
+    before, last, at = domain_score._runs(np.frombuffer(text.encode("utf-32-le"), dtype="<u4"))
+    spelled = lambda i: [(int(before[i]) >> s & 0x1FFFFF) - 1 for s in (42, 21, 0)] + [int(last[i])]
+    assert len(at) == len(text) - 3
+    assert all(spelled(at[i]) == [ord(c) for c in text[i:i + 4]] for i in (0, 34_999, 35_000, 35_002, 35_003, 35_004, len(at) - 1))
