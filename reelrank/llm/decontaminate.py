@@ -79,21 +79,30 @@ class BenchmarkIndex:
         return of, suffixes[np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
 
     def passages(self, numbers: np.ndarray, found: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
-        """Longest passages that windows found at (place, window) belong to: item, place in it, place in the text, words."""
-        covered: dict[int, int] = defaultdict(int)
+        """Longest passages that windows found at (place, window) belong to: item, place in it, place in the text, words.
+
+        ``found`` is in order of the places.  Of the passages of one item, those
+        inside another one's words of the text are left out.
+        """
+        covered: dict[tuple[int, int], int] = {}  # by item and place in the text less place in the item
+        longest: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for place, window in found:
             size = int(self.lengths[window])
             for item, starts in self.places[window].items():
-                if place + size <= covered[item]:
-                    continue
                 text, best = self.texts[item], (0, 0)
                 for start in starts:
+                    if place + size <= covered.get((item, place - start), 0):
+                        continue
                     n = size
                     while start + n < len(text) and place + n < len(numbers) and text[start + n] == numbers[place + n]:
                         n += 1
+                    covered[item, place - start] = place + n
                     best = max(best, (n, -start))
-                covered[item] = place + best[0]
-                yield item, -best[1], place, best[0]
+                # Places only grow, so a passage is inside an earlier one unless it ends later than all of them.
+                if best[0] and (not longest[item] or place + best[0] > sum(longest[item][-1][1:])):
+                    longest[item].append((-best[1], place, best[0]))
+        for item, passages in longest.items():
+            yield from ((item, *p) for p in passages)
 
 
 def _shards(texts: pa.Array) -> Iterator[list[list[bytes]]]:

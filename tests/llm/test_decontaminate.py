@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from reelrank.llm import decontaminate
@@ -67,6 +68,14 @@ def test_hits_and_items_match_brute_force(spark, tables, monkeypatch, index_word
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, t in docs if not plain(t, items)[1])
 
 
+def test_longest_passage_begins_inside_a_shorter_one():
+    w = [b"w%d" % i for i in range(1, 14)]
+    index = decontaminate.BenchmarkIndex([("a", w[:11] + [b"x"] + w[1:])], 10)
+    numbers = np.array([index.numbers[x] for x in w])
+    window, place = index.occurrences(numbers)
+    assert list(index.passages(numbers, sorted(zip(place.tolist(), window.tolist())))) == [(0, 0, 0, 11), (0, 12, 1, 12)]
+
+
 def test_empty_tables(spark, tables):
     bench = spark.createDataFrame([], "item_id long, text string")
     frame = spark.createDataFrame(tables[0], "doc_id long, text string")
