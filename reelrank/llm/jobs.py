@@ -7,6 +7,7 @@ Where a job returns hashes of texts or ids, they stand for the operator's own ou
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import conversations, decontaminate, domain_score, language, line_dedup, pieces, quality, sequences, simhash, token_counts
+from reelrank.llm import centroids, conversations, decontaminate, domain_score, language, line_dedup, phrases, pieces, quality, sequences, simhash, token_counts
 from reelrank.llm.parts import read_vocabulary
 from reelrank.llm.texts import scratch_path, stored
 
@@ -23,6 +24,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 COMMON_LINE_DOCS = 10
+DIMENSIONS = 64
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,6 +132,31 @@ def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2(F.col("cleaned.text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def vector_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, rounds: int = CLUSTER_ROUNDS) -> DataFrame:
+    """Cluster of every whole embedding, its squared distance there, and a hash of the centroid.
+
+    Components are taken in steps of 1/256.  The first centroids are the ``k``
+    vectors with the smallest hashes of their ids.
+    """
+    x = F.col("embedding")
+    whole = (F.size(x) == DIMENSIONS) & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    vectors = _table(spark, data_dir, "embeddings").where(whole).select(
+        "vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * 256)).alias("vector"))
+    by_hash = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found, centres = centroids.cluster_vectors(vectors, lambda v: v.orderBy(by_hash.asc_nulls_last(), "vector").limit(k), rounds)
+    hashes = [(i, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for i, c in enumerate(centres)]
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    of_cluster = sums.crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia"))).join(
+        spark.createDataFrame(hashes, "cluster int, centroid_sha256 string"), "cluster")
+    # One row a centroid.
+    return found.join(F.broadcast(of_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
     return _filtered(docs, quality.verdict_column("text", _quality_model(spark, docs, data_dir)), "kept")
