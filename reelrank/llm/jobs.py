@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import centroids, conversations, decontaminate, domain_score, language, line_dedup, phrases, pieces, quality, sequences, simhash, token_counts
+from reelrank.llm import centroids, conversations, decontaminate, domain_score, language, line_dedup, phrases, pieces, quality, sequences, simhash, token_counts, toxicity
 from reelrank.llm.parts import read_vocabulary
 from reelrank.llm.texts import scratch_path, stored
 
@@ -24,6 +24,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 COMMON_LINE_DOCS = 10
+#: Documents with this probability of being toxic count as toxic.
+TOXIC_SCORE = 0.3
 DIMENSIONS = 64
 CLUSTERS = 40
 CLUSTER_ROUNDS = 5
@@ -152,6 +154,15 @@ def vector_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, round
     return found.join(F.broadcast(of_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from three quarters of the labelled ones; the rest is ``held_out``."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_column("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.collocations(_table(spark, data_dir, "documents"))

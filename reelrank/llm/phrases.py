@@ -2,8 +2,9 @@
 
 Counting goes by length.  A phrase can only be frequent when both phrases that
 lack its first or its last word are, so a scan for longer phrases leaves out
-whatever a fixed-size table of marks says cannot be frequent; a crowded table
-lets more through and loses nothing.
+whatever a fixed-size table of marks says cannot be frequent.  These scans count
+hashes; a last one counts the words themselves of all that is marked, exactly.  A
+crowded table lets more through and loses nothing.
 
 The frequent phrases are then two streams of counts.  In prefix order, all
 phrases that begin a phrase come before it, and in suffix order all that end it.
@@ -27,7 +28,9 @@ from reelrank.operators.topk import top_k_per_group
 
 #: Rows of text whose phrases are counted together inside a task.
 BLOCK_ROWS = 1000
-#: Bits of the table that marks frequent phrases; always 4 MB.
+#: Bits of the hash by which phrases are counted before their words are.
+COUNTED_BITS = 44
+#: Bits that choose a place in the table that marks what may be frequent; the table has always 4 MB.
 MARK_BITS = 25
 UNKNOWN = "und"
 _BREAK = "\n"
@@ -50,49 +53,64 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return span_hashes(np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8), offsets[:-1], offsets[1:])
 
 
-def _runs(numbers: np.ndarray, words: pa.Array, length: int, marks: np.ndarray | None) -> pa.Table:
-    """The different runs of ``length`` words inside pieces: ``words``, ``hash``, ``n``."""
-    hashes = np.append(_word_hashes(words), np.uint64(0))[numbers]
-    count = max(0, len(numbers) - length + 1)
-    kept = np.ones(count, dtype=bool)
-    for i in range(length):
-        kept &= numbers[i:i + count] >= 0
-    if marks is not None:
-        shorter = gram_hashes(hashes, length - 1) >> np.uint64(64 - MARK_BITS)
-        known = marks[(shorter >> np.uint64(3)).astype(np.int64)] >> (shorter & np.uint64(7)).astype(np.uint8) & 1 == 1
-        kept &= known[:count] & known[1:count + 1]
-    at = np.flatnonzero(kept)
-    run = numbers[at].astype(np.int64)
-    for i in range(1, length):  # number the runs by their different beginnings, so that they stay below 64 bits
-        run = np.unique(run, return_inverse=True)[1] * len(words) + numbers[at + i]
-    _, first, n = np.unique(run, return_index=True, return_counts=True)
-    at = at[first]
-    inside = numbers[at[:, None] + np.arange(length)].ravel()
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(inside) + 1, length, dtype=np.int32)), words.take(pa.array(inside)))
-    return pa.table([lists, pa.array(gram_hashes(hashes, length)[at].view(np.int64)), pa.array(n)], ["words", "hash", "n"])
-
-
-def _count(docs: DataFrame, length: int, marks: np.ndarray | None) -> DataFrame:
+class _Block:
+    """The words of some texts, and a hash of every run of them that lies inside a piece."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.numbers, self.words = _words(texts)
+        self.hashes = np.append(_word_hashes(self.words), np.uint64(0))[self.numbers]
+
+    def runs(self, length: int, marks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of ``length`` words begin whose beginning and end without one word are in ``marks``, and the hashes of all runs."""
+        count = max(0, len(self.numbers) - length + 1)
+        kept = np.ones(count, dtype=bool)
+        for i in range(length):
+            kept &= self.numbers[i:i + count] >= 0
+        if marks is not None:
+            known = _marked(marks, gram_hashes(self.hashes, length - 1))
+            kept &= known[:count] & known[1:count + 1]
+        return np.flatnonzero(kept), gram_hashes(self.hashes, length)
+
+    def phrases(self, length: int, marks: np.ndarray) -> pa.Table:
+        """The different runs of ``length`` words that are in ``marks``, with their number ``n``."""
+        at, hashes = self.runs(length, None)
+        at = at[_marked(marks, hashes[at])]
+        run = self.numbers[at].astype(np.int64)
+        for i in range(1, length):  # numbered by their different beginnings, so that they stay below 64 bits
+            run = np.unique(run, return_inverse=True)[1] * len(self.words) + self.numbers[at + i]
+        _, first, n = np.unique(run, return_index=True, return_counts=True)
+        inside = self.numbers[at[first][:, None] + np.arange(length)].ravel()
+        ends = pa.array(np.arange(0, len(inside) + 1, length, dtype=np.int32))
+        return pa.table([pa.ListArray.from_arrays(ends, self.words.take(pa.array(inside))), pa.array(n)], ["words", "n"])
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - MARK_BITS)
+    return marks[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def _likely(texts: DataFrame, length: int, marks: np.ndarray | None, min_count: int) -> np.ndarray:
+    """Marks of all runs of ``length`` words that may be frequent.
+
+    Runs are counted by their hash alone, over all languages; that can only be
+    too many.  One bit stands for each frequent hash, so the table has the same
+    size for any number of them.
+    """
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), BLOCK_ROWS):
-                langs, texts = batch.slice(at, BLOCK_ROWS).columns
-                for lang in pc.unique(langs):
-                    runs = _runs(*_words(texts.filter(pc.equal(langs, lang))), length, marks)
-                    yield from runs.add_column(0, "lang", pa.array([lang.as_py()] * len(runs), pa.string())).to_batches(1 << 16)
-
-    found = docs.mapInArrow(counted, "lang string, words array<string>, hash bigint, n bigint")
-    return found.groupBy("lang", "words").agg(F.sum("n").alias("a"), F.min("hash").alias("hash"))
-
+                runs, hashes = _Block(batch["text"].slice(at, BLOCK_ROWS)).runs(length, marks)
+                found, n = np.unique(hashes[runs] >> np.uint64(64 - COUNTED_BITS), return_counts=True)
+                yield from pa.table([pa.array(found.view(np.int64)), pa.array(n)], ["run", "n"]).to_batches(1 << 16)
 
-def _marks(frequent: DataFrame) -> np.ndarray:
-    """One bit for the hash of each frequent phrase; the table has the same size for any number of them."""
-    place = F.shiftrightunsigned("hash", 64 - MARK_BITS)
-    cells = frequent.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MARK_BITS}) & 63 AS int))")).alias("bits"))
-    cells = cells.toArrow()
-    marks = np.zeros(1 << MARK_BITS - 6, dtype="<i8")
-    marks[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return marks.view(np.uint8)
+    counts = texts.select("text").mapInArrow(counted, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+    place = F.shiftright("run", COUNTED_BITS - MARK_BITS)
+    cells = counts.where(F.col("n") >= min_count).select(F.shiftright(place, 6).alias("cell"), (place % 64).cast("int").alias("bit"))
+    cells = cells.groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    table = np.zeros(1 << MARK_BITS - 6, dtype="<i8")
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return table.view(np.uint8)
 
 
 def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -103,14 +121,23 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, text_col:
     rows count each time.
     """
     docs = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
-    every = stored(_count(docs, 1, None), "words")
-    levels = [every.where(F.col("a") >= min_count)]
-    for length in range(2, max_words + 1):
-        levels.append(stored(_count(docs, length, _marks(levels[-1])).where(F.col("a") >= min_count), f"phrases-{length}"))
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.union(level)
-    return phrases.drop("hash"), every.groupBy("lang").agg(F.sum("a").alias("n"))
+    marks: list[np.ndarray] = []
+    for length in range(1, max_words + 1):
+        marks.append(_likely(docs, length, marks[-1] if marks else None, min_count))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK_ROWS):
+                langs, texts = batch.slice(at, BLOCK_ROWS).columns
+                for lang in pc.unique(langs):
+                    block = _Block(texts.filter(pc.equal(langs, lang)))
+                    all_words = pa.table([pa.array([[]], pa.list_(pa.string())), pa.array([int((block.numbers >= 0).sum())])], ["words", "n"])
+                    found = pa.concat_tables([all_words, *[block.phrases(k, m) for k, m in enumerate(marks, 1)]])
+                    yield from found.add_column(0, "lang", pa.array([lang.as_py()] * len(found), pa.string())).to_batches(1 << 16)
+
+    counts = docs.mapInArrow(counted, "lang string, words array<string>, n bigint").groupBy("lang", "words").agg(F.sum("n").alias("a"))
+    counts = stored(counts.where((F.col("a") >= min_count) | (F.size("words") == 0)), "phrases")
+    return counts.where(F.size("words") > 0), counts.where(F.size("words") == 0).select("lang", F.col("a").alias("n"))
 
 
 def _with_parts(phrases: DataFrame, key: str, parts: str, extended: str) -> DataFrame:
