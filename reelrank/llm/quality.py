@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +91,9 @@ class _Block:
 
 
 def _frequencies(text: Column | str) -> Column:
-    @F.arrow_udf("array<double>")
+    """Share of each text's n-grams in each bucket, as a sparse vector."""
+
+    @F.arrow_udf("struct<buckets:array<int>,shares:array<double>>")
     def counted(texts: pa.Array) -> pa.Array:
         rows = []
         for b in blocks(texts):
@@ -101,10 +104,12 @@ def _frequencies(text: Column | str) -> Column:
                 for buckets, first, last in groups:
                     if last[i] > first[i]:
                         row += np.bincount(buckets[first[i]:last[i]], minlength=3 * BUCKETS) / (last[i] - first[i])
-                rows.append(row)
-        return pa.array(rows, pa.list_(pa.float64()))
+                used = np.flatnonzero(row)
+                rows.append({"buckets": used.astype(np.int32), "shares": row[used]})
+        return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float64()))]))
 
-    return counted(text)
+    vector = F.udf(lambda found: Vectors.sparse(3 * BUCKETS, found.buckets, found.shares), VectorUDT())
+    return vector(counted(text))
 
 
 @dataclass(frozen=True)
@@ -133,9 +138,9 @@ def verdict_column(text: Column | str, model: QualityModel, threshold: float = T
     which has too few words.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    fields = [(n, pa.int64()) for n in counts] + [("base_failed", pa.bool_()), ("probability", pa.float64()), ("kept", pa.bool_())]
+    fields = [(n, pa.int64()) for n in counts] + [("base_failed", pa.bool_()), ("kept", pa.bool_()), ("probability", pa.float64())]
 
-    @F.arrow_udf(", ".join(f"{n} bigint" for n in counts) + ", base_failed boolean, probability double, kept boolean")
+    @F.arrow_udf(", ".join(f"{n} bigint" for n in counts) + ", base_failed boolean, kept boolean, probability double")
     def judged(texts: pa.Array) -> pa.Array:
         parts = []
         for b in blocks(texts):
@@ -144,7 +149,7 @@ def verdict_column(text: Column | str, model: QualityModel, threshold: float = T
             failed = (measures[0] < MIN_WORDS) | (100 * measures[4] > MAX_REPEATED_PERCENT * measures[0])
             good = model.probabilities(block)
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(c, kind) for c, (_, kind) in zip([*measures, failed, good, ~failed & (good >= threshold)], fields)],
+                [pa.array(c, kind) for c, (_, kind) in zip([*measures, failed, ~failed & (good >= threshold), good], fields)],
                 fields=[pa.field(*f) for f in fields]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
@@ -170,7 +175,6 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         good, n = sum(c for (_, label), c in seen.items() if label), sum(seen.values())
         share = min(max(good / n if n else 1.0, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(3 * BUCKETS), 0.0, float(np.log(share / (1 - share))))
-    rows = rows.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(labelCol="label", maxIter=30, regParam=0.01).fit(rows.where("not held"))
     weights = model.coefficients.toArray()
     if len({label for held, label in seen if held}) < 2:

@@ -91,11 +91,15 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4, pairwise_limit: int
     Every link is between fingerprints that differ in at most ``max_bits``
     bits, and any two such fingerprints are connected through links.
     """
-    prints = prints.select("print").where("print is not null").distinct()
+    # Many tasks expand the fingerprints, however small their table is.
+    n_tasks = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * prints.sparkSession.sparkContext.defaultParallelism)
+    prints = prints.select("print").where("print is not null").distinct().repartition(n_tasks, "print")
     near = max_bits // 2  # within one half
     variants = _variants(prints, range(0, 32), -(-near // 2)).union(_variants(prints, range(32, 64), -(-near // 2)))
-    met = variants.groupBy("part", "variant").agg(F.count("*").alias("n")).where("n > 1")
-    meeting = stored(variants.join(met, ["part", "variant"]), "meeting")
+    met = stored(variants.groupBy("part", "variant").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")).where("n > 1"), "met")
+    # Where two meet, they are the smallest and the largest; only fuller variants need their fingerprints again.
+    twos = met.where(F.col("n") == 2).select("a", "b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    meeting = stored(variants.join(met.where(F.col("n") > 2).select("part", "variant", "n"), ["part", "variant"]), "meeting")
 
     few = meeting.where(F.col("n") <= pairwise_limit).groupBy("part", "variant").agg(
         F.sort_array(F.collect_list("print")).alias("prints"))
@@ -108,7 +112,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4, pairwise_limit: int
     stars = ball.select(F.col("print").alias("a"), F.min("print").over(Window.partitionBy("variant")).alias("b"))
     if max_bits % 2:  # two variants may be one bit apart
         raise ValueError("max_bits must be even")
-    return pairs.union(stars.where("a <> b")).distinct()
+    return twos.union(pairs).union(stars.where("a <> b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = 4, id_col: str = "doc_id",
@@ -122,27 +126,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = 4, id_c
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words)
                               .alias("print")), "fingerprints")
-    prints = rows.groupBy("print").agg(F.min("id").alias("first"))
-    labels = connected_components(close_fingerprints(prints, max_bits))
-    grouped = prints.join(labels, prints["print"] == labels["node"], "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component"))
+    grouped = _components(rows.groupBy("print").agg(F.min("id").alias("first")), max_bits)
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     named = grouped.join(smallest, "component").select("print", "component_id")
     return rows.join(named, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
 
 
+def _components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints``, one row for each ``print``, with the smallest fingerprint that it is linked to as ``component``."""
+    labels = connected_components(close_fingerprints(prints, max_bits))
+    return prints.join(labels, prints["print"] == labels["node"], "left").select(*prints.columns, F.coalesce("component", "print").alias("component"))
+
+
 def keep_one_per_group(docs: DataFrame, shingle_words: int, max_bits: int = 4, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, with all its columns.
+    """Keep one row of each group of near duplicates, with all its columns: that with the smallest id, which null follows.
 
-    Repeated rows of one id are one document and leave one row (the first by
-    text).  Rows without an id cannot be named as a copy and stay.
+    Groups are made of rows.  Different texts under one id are in groups of their
+    own, and so are rows without an id; repeated rows leave one.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    copies = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    rank = "_row_of_id"
-    while rank in docs.columns:
-        rank += "_"
-    kept = docs.join(copies, id_col, "left_anti").withColumn(
-        rank, F.row_number().over(Window.partitionBy(id_col).orderBy(text_col)))
-    return kept.where((F.col(rank) == 1) | F.col(id_col).isNull()).select(*docs.columns)
+    rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("key"),
+                              F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("print")), "keyed-documents")
+    best = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("best")
+    prints = _components(rows.groupBy("print").agg(best), max_bits)
+    chosen = prints.groupBy("component").agg(F.min("best").alias("best")).select("best.key")
+    return rows.join(chosen, "key", "left_semi").select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
