@@ -65,6 +65,14 @@ RAW_RATING_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+PLAYER_PINGS_SCHEMA = T.StructType([
+    T.StructField("ping_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("pinged_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS_SCHEMA,
     "movies": MOVIES_SCHEMA,
@@ -73,6 +81,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "watch_events": WATCH_EVENTS_SCHEMA,
     "members": MEMBERS_SCHEMA,
     "raw_rating_lines": RAW_RATING_LINES_SCHEMA,
+    "player_pings": PLAYER_PINGS_SCHEMA,
 }
 
 

@@ -8,7 +8,8 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-TABLES = ["ratings", "movies", "movie_credits", "user_tags", "watch_events", "members", "raw_rating_lines"]
+TABLES = ["ratings", "movies", "movie_credits", "user_tags", "watch_events", "members", "raw_rating_lines",
+          "player_pings"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[dict]]:
