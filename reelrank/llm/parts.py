@@ -17,8 +17,8 @@ import pyarrow as pa
 from reelrank.llm.texts import blocks, span_hashes
 
 #: A worker remembers the first part it meets of each of 2**SLOT_BITS hash slots, and starts anew beyond half of KNOWN_IDS ids.
-SLOT_BITS = 22
-KNOWN_IDS = 16_000_000
+SLOT_BITS = 21
+KNOWN_IDS = 8_000_000
 
 
 def read_vocabulary(path: str) -> bytes:
