@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,9 +90,7 @@ class _Block:
 
 
 def _frequencies(text: Column | str) -> Column:
-    """Share of each text's n-grams in each bucket, as a sparse vector."""
-
-    @F.arrow_udf("struct<buckets:array<int>,shares:array<double>>")
+    @F.arrow_udf("array<double>")
     def counted(texts: pa.Array) -> pa.Array:
         rows = []
         for b in blocks(texts):
@@ -104,12 +101,10 @@ def _frequencies(text: Column | str) -> Column:
                 for buckets, first, last in groups:
                     if last[i] > first[i]:
                         row += np.bincount(buckets[first[i]:last[i]], minlength=3 * BUCKETS) / (last[i] - first[i])
-                used = np.flatnonzero(row)
-                rows.append({"buckets": used.astype(np.int32), "shares": row[used]})
-        return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float64()))]))
+                rows.append(row)
+        return pa.array(rows, pa.list_(pa.float64()))
 
-    vector = F.udf(lambda found: Vectors.sparse(3 * BUCKETS, found.buckets, found.shares), VectorUDT())
-    return vector(counted(text))
+    return counted(text)
 
 
 @dataclass(frozen=True)
@@ -175,6 +170,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         good, n = sum(c for (_, label), c in seen.items() if label), sum(seen.values())
         share = min(max(good / n if n else 1.0, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(3 * BUCKETS), 0.0, float(np.log(share / (1 - share))))
+    rows = rows.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(labelCol="label", maxIter=30, regParam=0.01).fit(rows.where("not held"))
     weights = model.coefficients.toArray()
     if len({label for held, label in seen if held}) < 2:
