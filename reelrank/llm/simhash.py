@@ -91,9 +91,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4, pairwise_limit: int
     Every link is between fingerprints that differ in at most ``max_bits``
     bits, and any two such fingerprints are connected through links.
     """
-    # Many tasks expand the fingerprints, however small their table is.
+    # Many tasks expand the fingerprints, however small their table is.  A hash of the fingerprint, because Spark drops a
+    # repartition by the column that rows were just grouped by, and then merges small partitions.
     n_tasks = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * prints.sparkSession.sparkContext.defaultParallelism)
-    prints = prints.select("print").where("print is not null").distinct().repartition(n_tasks, "print")
+    prints = prints.select("print").where("print is not null").distinct().repartition(n_tasks, F.xxhash64("print"))
     near = max_bits // 2  # within one half
     variants = _variants(prints, range(0, 32), -(-near // 2)).union(_variants(prints, range(32, 64), -(-near // 2)))
     met = stored(variants.groupBy("part", "variant").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")).where("n > 1"), "met")
