@@ -100,7 +100,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4, pairwise_limit: int
     met = stored(variants.groupBy("part", "variant").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")).where("n > 1"), "met")
     # Where two meet, they are the smallest and the largest; only fuller variants need their fingerprints again.
     twos = met.where(F.col("n") == 2).select("a", "b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    meeting = stored(variants.join(met.where(F.col("n") > 2).select("part", "variant", "n"), ["part", "variant"]), "meeting")
+    fuller = stored(met.where(F.col("n") > 2).select("part", "variant", "n"), "fuller")
+    meeting = stored(variants.join(fuller, ["part", "variant"]), "meeting")
 
     few = meeting.where(F.col("n") <= pairwise_limit).groupBy("part", "variant").agg(
         F.sort_array(F.collect_list("print")).alias("prints"))
