@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.texts import utf8
+from reelrank.llm.texts import free_name, utf8
 
 WINDOW_WORDS = 10
 #: Words of a shard, one suffix array; a longer document is a shard of its own.
@@ -197,7 +197,5 @@ def contamination_column(text: Column | str, items: DataFrame, item_id_col: str
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The documents that share no window with the benchmark ``items``, with all their columns."""
-    found = "_shared"
-    while found in docs.columns:
-        found += "_"
+    found = free_name(docs, "_shared")
     return docs.withColumn(found, contamination_column(text_col, items, **options)).where(F.col(found).n_hit == 0).drop(found)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from reelrank.llm.texts import blocks, stored
+from reelrank.llm.texts import blocks, free_name, stored
 
 #: Longest run of characters that is counted; each character is predicted from up to ORDER - 1 before it.
 ORDER = 4
@@ -159,7 +159,7 @@ _SCORE = StructType([StructField("n_chars", LongType()), *[StructField(c, Double
 
 
 def score(docs: DataFrame, counts: DataFrame, text_col: str = "text", result: str = "scored") -> DataFrame:
-    """All rows of ``docs`` with struct column ``result`` in place of the text.
+    """All rows of ``docs`` with struct column ``result`` in place of the text and of a column of that name.
 
     It holds ``n_chars``, ``wanted_loss``, ``corpus_loss`` (mean nats per
     character) and their difference ``score``.  ``counts`` come from
@@ -168,7 +168,8 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text", result: st
     """
     first = counts.where("before = 0").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("wanted", "every")], F.count("*")).first()
     totals, vocabulary = np.array(first[:2], dtype=np.float64), first[2]
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col], F.lit(0).alias("_")).alias("row")
+    others = [c for c in docs.columns if c not in (text_col, result)]
+    row = F.struct(*[F.col(f"`{c}`") for c in others], F.lit(0).alias(free_name(docs, "_"))).alias("row")
     texts = docs.select(row, F.col(text_col).alias("text"))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,4 +219,4 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text", result: st
     answers = runs.join(counts.hint("merge"), _RUN, "left").select("block", *_RUN, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("wanted", "every")])
     found = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         scored, StructType([texts.schema["row"], StructField("found", _SCORE)]))
-    return found.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != text_col], F.col("found").alias(result))
+    return found.select(*[F.col("row").getField(c).alias(c) for c in others], F.col("found").alias(result))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import centroids, conversations, decontaminate, domain_score, language, line_dedup, phrases, pieces, quality, sequences, simhash, token_counts, toxicity
 from reelrank.llm.parts import read_vocabulary
-from reelrank.llm.texts import scratch_path, stored
+from reelrank.llm.texts import free_name, scratch_path, stored
 
 BPE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -121,15 +121,15 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.mapInArrow(checked, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
-def _without_common_lines(docs: DataFrame) -> DataFrame:
+def _without_common_lines(docs: DataFrame, result: str) -> DataFrame:
     counts = stored(line_dedup.line_counts(docs), "line-counts")
     filters = line_dedup.build_filters(counts, COMMON_LINE_DOCS)
-    return line_dedup.without_common_lines(docs, counts, filters, COMMON_LINE_DOCS)
+    return line_dedup.without_common_lines(docs, counts, filters, COMMON_LINE_DOCS, result=result)
 
 
 def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines every document loses because ten or more documents have them, and a hash of what stays."""
-    cleaned = _without_common_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = _without_common_lines(_table(spark, data_dir, "documents").select("doc_id", "text"), "cleaned")
     return cleaned.select("doc_id", "cleaned.n_lines", "cleaned.n_dropped",
                           F.sha2(F.col("cleaned.text").cast("binary"), 256).alias("kept_sha256"))
 
@@ -175,9 +175,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that ten or more of them have; ``n_chars`` follows the text where the table has it."""
-    columns = [F.col("cleaned.text").alias(c) if c == "text" else F.length("cleaned.text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
+    result = free_name(docs, "cleaned")
+    text = F.col(result)["text"]
+    columns = [text.alias(c) if c == "text" else F.length(text).cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
                else F.col(f"`{c}`") for c in docs.columns]
-    return _without_common_lines(docs).select(columns)
+    return _without_common_lines(docs, result).select(columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -196,7 +198,5 @@ def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def _filtered(docs: DataFrame, verdict, field: str) -> DataFrame:
-    name = "_verdict"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "_verdict")
     return docs.withColumn(name, verdict).where(F.col(name)[field]).drop(name)

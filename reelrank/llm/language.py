@@ -22,6 +22,7 @@ from reelrank.llm.texts import blocks
 PROFILE_SIZE = 300
 #: Documents of each language that profiles are learned from, chosen by the hash of their id.
 TRAINING_DOCUMENTS = 1000
+CHOICE_PARTS = 64
 UNKNOWN = "und"
 _BLANK = 32
 
@@ -60,12 +61,18 @@ def learn_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    max_documents: int = TRAINING_DOCUMENTS, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """The ranked n-grams of each language among ``docs``; rows without a language are left out.
 
-    At most ``max_documents`` ids of each language are used, so only that many
-    texts are counted and only ``size`` n-grams a language reach the driver.
+    At most ``max_documents`` ids of each language are used, those with the
+    smallest hashes, so only that many texts are counted and only ``size`` n-grams
+    a language reach the driver.  Repeated rows count each time; an empty table
+    gives no profiles.
     """
-    by_hash = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = (docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, lang_col).distinct()
-              .withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= max_documents).select(id_col, lang_col))
+    chosen = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).distinct().withColumn("hash", F.xxhash64("id"))
+    # First in parts of a language, so that no task meets all ids of a frequent one.
+    for part in (F.pmod("hash", F.lit(CHOICE_PARTS)), F.lit(0)):
+        by_hash = Window.partitionBy("lang", "part").orderBy("hash", "id")
+        chosen = chosen.withColumn("part", part).withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= max_documents)
+    chosen = chosen.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col))
 
     @F.arrow_udf("array<struct<gram:bigint,n:bigint>>")
     def counted(texts: pa.Array) -> pa.Array:

@@ -31,6 +31,8 @@ SHARDS = 64
 #: Greatest number of four-slot buckets of one shard's filter: 512 kB, room for about 250,000 lines.
 MAX_BUCKETS = 1 << 16
 _SLOTS = 4
+#: A filter is renewed when more than this share of its slots is taken.
+GREATEST_LOAD = 0.9
 _BLANKS = b" \t\n\v\f\r"
 
 
@@ -119,27 +121,46 @@ def _shard(line: Column) -> Column:
     return F.pmod(F.conv(F.hex(F.substring(line, 1, 1)), 16, 10).cast("int"), F.lit(SHARDS))
 
 
+def _common(counts: DataFrame, min_docs: int) -> DataFrame:
+    return counts.where(F.col("n_docs") >= min_docs).select(_shard(F.col("line")).alias("shard"), "line")
+
+
+def _rows(lines: DataFrame, change: Column | int, n: Column | int) -> DataFrame:
+    """Lines in the form in which they reach the filter of their shard; ``n`` is the size of a filter to begin."""
+    return lines.select("shard", "line", (change if isinstance(change, Column) else F.lit(change)).alias("change"),
+                        (n if isinstance(n, Column) else F.lit(n)).cast("bigint").alias("n"), F.lit(None).cast("int").alias("buckets"),
+                        F.lit(None).cast("boolean").alias("is_full"), F.lit(None).cast("binary").alias("marks"))
+
+
 def build_filters(counts: DataFrame, min_docs: int) -> DataFrame:
     """One cuckoo filter for each shard that has lines found in ``min_docs`` documents or more."""
-    none = counts.sparkSession.createDataFrame([], _FILTERS)
-    return changed_filters(none, counts.limit(0), counts, min_docs)
+    common = _common(counts, min_docs)
+    return _applied(_rows(common.join(F.broadcast(common.groupBy("shard").agg(F.count("*").alias("n"))), "shard"), 1, F.col("n")))
 
 
 def changed_filters(filters: DataFrame, before: DataFrame, after: DataFrame, min_docs: int) -> DataFrame:
     """Filters brought from the reference counts ``before`` to the counts ``after``.
 
-    Only lines that crossed the threshold are inserted or deleted.  They reach
-    their shard in batches, so a task holds one filter and one batch.
+    Only lines that crossed the threshold are inserted or deleted.  A shard
+    whose filter is full, or too small for its lines now, gets a new one from the
+    counts, unless its lines would not fit the greatest size either.
     """
-    crossed = (before.where(F.col("n_docs") >= min_docs).select("line", F.lit(-1).alias("change"))
-               .union(after.where(F.col("n_docs") >= min_docs).select("line", F.lit(1))))
-    crossed = crossed.groupBy("line").agg(F.sum("change").alias("change")).where("change <> 0").select(
-        _shard(F.col("line")).alias("shard"), "line", "change")
-    sizes = crossed.groupBy("shard").agg(F.count("*").alias("n"))
-    rows = (crossed.join(F.broadcast(sizes), "shard").select("shard", "line", "change", "n", F.lit(None).cast("int").alias("buckets"),
-                                                             F.lit(None).cast("boolean").alias("is_full"), F.lit(None).cast("binary").alias("marks"))
-            .union(filters.select("shard", F.lit(None), F.lit(0), F.lit(0), "buckets", "is_full", "marks")))
-
+    common = _common(after, min_docs)
+    state = common.groupBy("shard").agg(F.count("*").alias("n")).join(filters.select("shard", "buckets", "is_full"), "shard", "full").withColumn(
+        "n", F.coalesce("n", F.lit(0)))
+    slots = F.col("buckets") * _SLOTS
+    # One row a shard.
+    renewed = F.broadcast(state.where(F.col("buckets").isNull() | (
+        (F.col("is_full") | (F.col("n") > GREATEST_LOAD * slots)) & (F.col("n") <= GREATEST_LOAD * _SLOTS * MAX_BUCKETS))).select("shard", "n"))
+    crossed = _common(before, min_docs).withColumn("change", F.lit(-1)).union(common.withColumn("change", F.lit(1))).join(renewed, "shard", "left_anti")
+    crossed = crossed.groupBy("shard", "line").agg(F.sum("change").cast("int").alias("change")).where("change <> 0")
+    kept = filters.join(renewed, "shard", "left_anti").select(
+        "shard", F.lit(None).cast("binary"), F.lit(0), F.lit(0).cast("bigint"), "buckets", "is_full", "marks")
+    return _applied(_rows(common.join(renewed, "shard"), 1, F.col("n")).union(_rows(crossed, F.col("change"), 0)).union(kept))
+
+
+def _applied(rows: DataFrame) -> DataFrame:
+    """Bring each shard's lines into its filter.  They come in batches, so a task holds one filter and one batch."""
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = None, None
         for batch in batches:

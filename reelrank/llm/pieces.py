@@ -242,12 +242,12 @@ def _encode_long(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", result: str = "pieces", long_chars: int = LONG_CHARS,
            chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Add column ``result``: the ids that the library gives for each whole text (null: none).
+    """Add column ``result``, or replace it: the ids that the library gives for each whole text (null: none).
 
     Texts of more than ``long_chars`` characters are encoded in chunks that run
     on different tasks; equal ones once.
     """
-    text = F.col(text_col)
+    text, docs = F.col(text_col), docs.drop(result)
     is_long = F.coalesce(F.length(text) > long_chars, F.lit(False))
     short = docs.where(~is_long).withColumn(result, encode_column(text, model))
     of, row = F.unhex(F.md5(text)).alias("of"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")

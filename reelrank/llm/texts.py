@@ -108,6 +108,14 @@ def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
         return mix(total)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores after it where ``docs`` has such a column (Spark ignores case)."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the checkpoint folder, which every executor reaches."""
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

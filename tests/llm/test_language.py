@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
+import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm import language
@@ -34,3 +38,36 @@ def test_odd_texts(spark):
     assert tuple(alone.x) == got[3]
     none = spark.createDataFrame(texts, "i int, t string").select(language.language_column("t", {}).alias("x"))
     assert {tuple(r.x) for r in none.collect()} == {("und", 0.0)}
+
+
+def plain_ranks(texts, size):
+    """The most frequent n-grams of some texts, counted one by one; equal counts by length, then by character."""
+    counts = Counter()
+    for text in texts:
+        if words := re.findall("[a-zé]+", text.lower()):
+            s = f" {' '.join(words)} "
+            counts.update(c for c in s if c != " ")
+            counts.update(s[i:i + 2] for i in range(len(s) - 1))
+            counts.update(s[i:i + 3] for i in range(len(s) - 2) if s[i + 1] != " ")
+    return sorted(counts, key=lambda g: (-counts[g], [0] * (3 - len(g)) + list(map(ord, g))))[:size]
+
+
+def test_distances_match_plain_counting(spark):
+    rng = random.Random(3)
+    letters = {"aa": "abcdeé", "bb": "cdefgh", "cc": "aceghi"}
+    text = lambda lang: "".join(rng.choice(letters[lang] * 3 + " .1\nAC") for _ in range(rng.randint(1, 80)))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(sorted(letters) * 30)]
+    rows += rows[:9]  # repeated rows count again
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    size = 40
+    profiles = language.learn_profiles(docs, size=size)
+    ranks = {lang: {g: i for i, g in enumerate(plain_ranks([t for _, t, own in rows if own == lang], size))} for lang in letters}
+    for r in docs.select("text", language.language_column("text", profiles, size).alias("x")).collect():
+        own = plain_ranks([r.text], size)
+        apart = {lang: sum(abs(known[g] - i) if g in known else size for i, g in enumerate(own)) for lang, known in ranks.items()}
+        if own:
+            best = min(sorted(apart), key=apart.get)
+            assert (r.x.lang, r.x.score) == (best, pytest.approx(1 - apart[best] / (size * len(own))))
+        else:
+            assert tuple(r.x) == ("und", 0.0)
+    assert language.learn_profiles(docs.limit(0)) == {}

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.llm import line_dedup
 
@@ -74,6 +75,21 @@ def test_deleting_what_was_inserted_restores_the_state(spark, texts):
     assert sum(int((f.table > 0).sum()) for f in new[1].values()) == sum(n >= 5 for n in old[0].values())
 
 
+def test_filters_that_were_outgrown_are_built_anew(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARDS", 2)
+    counts = lambda n: spark.range(n).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("line"), F.lit(3).cast("long").alias("n_docs"))
+    state = lambda filters: {r.shard: (r.buckets, r.is_full) for r in filters.collect()}
+    small = line_dedup.build_filters(counts(20), 2).cache()
+    grown = line_dedup.changed_filters(small, counts(20), counts(5000), 2).cache()
+    assert not any(full for _, full in state(grown).values())
+    assert state(grown) == state(line_dedup.build_filters(counts(5000), 2))
+    monkeypatch.setattr(line_dedup, "MAX_BUCKETS", 64)
+    full = line_dedup.changed_filters(small, counts(20), counts(5000), 2).cache()
+    assert all(is_full for _, is_full in state(full).values())
+    assert not any(is_full for _, is_full in state(line_dedup.changed_filters(full, counts(5000), counts(20), 2)).values())
+    assert state(line_dedup.changed_filters(full, counts(5000), counts(0), 2)) == {}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "text string")
     counts = line_dedup.line_counts(docs)
