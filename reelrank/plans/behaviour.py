@@ -26,6 +26,9 @@ def event_weight(col: str = "event_type"):
     return w
 
 
+INTERACTION_COLUMNS = ("user_id", "movie_id", "event_type")
+
+
 def interactions(events: DataFrame) -> DataFrame:
     """(user_id, movie_id, strength, n_events) with strength > 0 from de-duplicated events."""
     return (events.where(F.col("movie_id").isNotNull())
@@ -36,7 +39,7 @@ def interactions(events: DataFrame) -> DataFrame:
 
 def implicit_interaction_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weighted interest strength per member and movie from playback and list events."""
-    return interactions(Inputs(spark, data_dir).events)
+    return interactions(Inputs(spark, data_dir).events(*INTERACTION_COLUMNS))
 
 
 INTERACTIONS_CTE = """
@@ -60,7 +63,7 @@ def implicit_als_recommendations(spark: SparkSession, data_dir: str, k: int = 10
     Preference is 1 for an observed pair and confidence ``1 + alpha * strength``.
     """
     inp = Inputs(spark, data_dir)
-    pairs = save_table(interactions(inp.events), "interactions")
+    pairs = save_table(interactions(inp.events(*INTERACTION_COLUMNS)), "interactions")
     users = dense_ids(pairs, "user_id").select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "idx")
     movies = dense_ids(pairs, "movie_id").select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "idx")
     id_map = save_table(users.unionByName(movies), "interaction_id_map")
@@ -78,7 +81,7 @@ def implicit_als_recommendations(spark: SparkSession, data_dir: str, k: int = 10
 
 def watch_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Viewing sessions per member, split where more than ``gap_minutes`` pass without events."""
-    events = Inputs(spark, data_dir).events
+    events = Inputs(spark, data_dir).events("user_id", "movie_id", "event_type", "event_at")
     return session_summary(sessionize(events, gap_minutes))
 
 
@@ -95,8 +98,11 @@ FROM sessions_in GROUP BY user_id, session_no""")
 
 
 def movie_watch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per movie, members who saw it offered, started it and finished it, with conversion rates."""
-    events = Inputs(spark, data_dir).events.where(F.col("movie_id").isNotNull())
+    """Per movie, members who saw it offered, started it and finished it, with conversion rates.
+
+    Members are counted once, so redelivered events need no step of their own.
+    """
+    events = Inputs(spark, data_dir).raw_events.where(F.col("movie_id").isNotNull())
     steps = (events.where(F.col("event_type").isin("impression", "play", "finish"))
              .select("movie_id", "user_id", "event_type").distinct())
     funnel = steps.groupBy("movie_id").agg(
@@ -122,7 +128,7 @@ SELECT *, CASE WHEN n_impressed > 0 THEN n_played / n_impressed END AS play_rate
 
 def daily_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct members and events per device class (UTC days; device trimmed, lower-cased)."""
-    events = Inputs(spark, data_dir).events
+    events = Inputs(spark, data_dir).events("user_id", "event_at", "device")
     device = F.coalesce(F.lower(F.trim(F.col("device"))), F.lit("unknown"))
     return (events.select(utc_date("event_at").alias("day"), device.alias("device"), "user_id")
             .groupBy("day", "device")
@@ -156,7 +162,7 @@ def heavy_hitter_movies(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     Counting is a hash aggregation combined map-side, so the promoted movie's
     events are pre-summed in every task; state is one counter per movie.
     """
-    events = Inputs(spark, data_dir).events.where(F.col("movie_id").isNotNull())
+    events = Inputs(spark, data_dir).events("movie_id").where(F.col("movie_id").isNotNull())
     counts = events.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_events"))
     return top_k(counts, [F.col("est_events").desc(), F.col("movie_id").asc()], k).select(
         F.col("position").cast("int"), "movie_id", "est_events")

@@ -12,7 +12,6 @@ from reelrank.plans.common_sql import CURRENT_RATINGS_CTE, with_ctes
 from reelrank.plans.inputs import Inputs
 from reelrank.plans.splits import SPLIT_CTE, split_table
 from reelrank.session import ensure_checkpoint_dir
-from reelrank.storage import save_table
 
 INT32_MAX = 2**31 - 1
 
@@ -43,14 +42,18 @@ def build_id_map(current: DataFrame) -> DataFrame:
     return numbered.join(F.broadcast(first), "side").select("side", "id", idx.alias("idx"))
 
 
-def dense_id_mapping(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """Dense 32-bit indexes for member and movie ids of current ratings, persisted as ``id_map``.
+def id_map_table(inp: Inputs) -> DataFrame:
+    """The id map of the current ratings, stored once; fits and the translation of their results read it."""
+    return inp.built_from("ratings", "id_map", lambda: build_id_map(inp.current))
 
-    Factorisation needs 32-bit ids; the stored map is reused to translate
-    inputs and results in both directions.
+
+def dense_id_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense 32-bit indexes for member and movie ids of current ratings.
+
+    Factorisation needs 32-bit ids; the stored map translates inputs and
+    results in both directions.
     """
-    id_map = build_id_map(Inputs(spark, data_dir).current)
-    return save_table(id_map, "id_map") if write else id_map
+    return id_map_table(Inputs(spark, data_dir))
 
 
 DENSE_ID_MAPPING_SQL = with_ctes(CURRENT_RATINGS_CTE, body="""

@@ -20,9 +20,10 @@ CLEANING_RULES = 1
 class Inputs:
     """The tables of one data folder, raw and cleaned.
 
-    Nothing is read until a property is used.  Current ratings and the
-    catalogue are cleaned once and stored; all jobs read the stored rows until
-    the raw files change.  The other properties are lazy reads of raw tables.
+    Nothing is read until a property is used.  Current ratings, the catalogue
+    and what :meth:`built_from` makes of them are computed once and stored; all
+    jobs read the stored rows until the raw files change.  The other properties
+    are lazy reads of raw tables.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -32,11 +33,17 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _folder(self, name: str, source: str, build: Callable[[str], None]) -> str:
+        version = file_version(self.spark, table_location(self.data_dir, source))
+        return built_once(self.spark, f"{output_root(self.spark)}/cleaned/{name}/{CLEANING_RULES}-{version}", build)
+
     def _cleaned(self, name: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = clean(self.table(name))
-        version = file_version(self.spark, table_location(self.data_dir, name))
-        folder = built_once(self.spark, f"{output_root(self.spark)}/cleaned/{name}/{CLEANING_RULES}-{version}", rows.write.parquet)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(self._folder(name, name, rows.write.parquet))
+
+    def built_from(self, source: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name`` that ``build`` makes from raw table ``source``, built once for each version of its files."""
+        return self.spark.read.parquet(self._folder(name, source, lambda folder: build().write.parquet(folder)))
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -71,10 +78,13 @@ class Inputs:
     def raw_events(self) -> DataFrame:
         return self.table("watch_events")
 
-    @cached_property
-    def events(self) -> DataFrame:
-        """Watch events, one row per event_id (redeliveries are identical copies)."""
-        return self.raw_events.dropDuplicates(["event_id"])
+    def events(self, *columns: str) -> DataFrame:
+        """``event_id`` and ``columns`` of every watch event once.
+
+        Redeliveries are identical copies, so hashing removes them, and only the
+        named columns are read.
+        """
+        return self.raw_events.select("event_id", *columns).distinct()
 
     @cached_property
     def raw_rating_lines(self) -> DataFrame:

@@ -11,25 +11,21 @@ from reelrank.operators.stats import mean_rating
 from reelrank.operators.topk import global_row_number
 from reelrank.plans.common_sql import CURRENT_RATINGS_CTE, with_ctes
 from reelrank.plans.inputs import Inputs
-from reelrank.storage import save_table
 
 SPLIT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "split"]
 
 
 def split_table(inp: Inputs, seed: int = 42) -> DataFrame:
-    """Current ratings with their hash bucket and split (lazy, deterministic)."""
-    return hash_split(inp.current, seed=seed).select(*SPLIT_COLUMNS, "bucket")
+    """Current ratings with their hash bucket and split, stored once for all fits and evaluations."""
+    return inp.built_from("ratings", f"split-{seed}", lambda: hash_split(inp.current, seed=seed).select(*SPLIT_COLUMNS, "bucket"))
 
 
-def split_ratings(spark: SparkSession, data_dir: str, seed: int = 42, write: bool = True) -> DataFrame:
+def split_ratings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every current rating in train, validation or test (60/20/20) by a seeded hash of member and movie.
 
-    Written once as ``split_ratings``; fits and evaluations read that table.
+    The rows come from the stored table that fits and evaluations read too.
     """
-    split = split_table(Inputs(spark, data_dir), seed)
-    if write:
-        split = save_table(split, "split_ratings")
-    return split.select(*SPLIT_COLUMNS)
+    return split_table(Inputs(spark, data_dir), seed).select(*SPLIT_COLUMNS)
 
 
 SPLIT_BUCKET_SQL = "CAST(('0x' || substr(md5(concat_ws(':', '42', user_id, movie_id)), 1, 8)) AS BIGINT) % 100"

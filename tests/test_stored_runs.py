@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duckdb_specs import assert_same
 from reelrank.operators import als
-from reelrank.plans import activity, ingest, landing, models, popularity
+from reelrank.plans import activity, factor_tables, ingest, landing, models, popularity, splits
 from reelrank.plans.inputs import Inputs
 from reelrank.session import is_machine_local
 from reelrank.storage import read_saved, save_table
@@ -57,6 +57,14 @@ def test_analyses_read_ratings_cleaned_once_until_the_files_change(spark, sf0001
     assert {r.user_id for r in stats.collect()} - {r.user_id for r in activity.user_activity_stats(spark, changing).collect()} == {gone}
 
 
+def test_fits_and_evaluations_read_one_stored_split_and_id_map(spark, sf0001):
+    stored = set(splits.split_ratings(spark, sf0001).inputFiles())
+    run = models.load_or_train(spark, sf0001)
+    assert stored and set(run.split.inputFiles()) == stored
+    assert set(splits.split_sizes(spark, sf0001).inputFiles()) == stored
+    assert set(run.id_map.inputFiles()) == set(factor_tables.dense_id_mapping(spark, sf0001).inputFiles())
+
+
 def test_later_versions_leave_earlier_ones_readable(spark):
     first = save_table(spark.range(3), "versions")
     second = save_table(spark.range(5), "versions")
