@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import text
 from reelrank.functions.hashing import md5_bucket
 from reelrank.operators import cleaning, stats
+from reelrank.operators.bounded_topk import bounded_top_k_dot
 from reelrank.operators.factor_topk import top_k_dot
 from reelrank.operators.pairwise import pair_sums
 from reelrank.operators.sessions import session_summary, sessionize
@@ -188,6 +189,42 @@ def test_top_k_dot_matches_brute_force(spark, query_block, candidate_block):
         assert [cid for _, cid in sorted(got[i])] == want
 
 
+@pytest.mark.parametrize("query_block,batch", [(7, 10), (4096, 10_000)])
+def test_search_with_a_bound_equals_scoring_everything(spark, query_block, batch):
+    rng = np.random.default_rng(3)
+    q = np.abs(rng.normal(size=(40, 3)))
+    c = np.abs(rng.normal(size=(900, 3))) * rng.exponential(size=(900, 1))
+    c[5:9] = c[np.linalg.norm(c, axis=1).argmax()]  # ties among the longest vectors, settled by the smaller id
+    q[0] = 0  # every candidate ties
+    excl = {(i, j) for i in range(40) for j in range(900) if (i * 7 + j) % 5 == 0} | {(1, j) for j in range(898)}
+    big = 2**58  # ids beyond 2^53 must survive the trip through Arrow exactly
+    frame = lambda m: spark.createDataFrame([(big + i, v.tolist()) for i, v in enumerate(m)] + [(big + 5000, None)], "id bigint, vec array<double>")
+    seen = spark.createDataFrame([(big + i, big + j) for i, j in sorted(excl)] + [(None, big), (big, None)], "id bigint, other bigint")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch)
+    try:
+        rows = bounded_top_k_dot(frame(q), frame(c), 4, seen, query_block=query_block).collect()
+    finally:
+        spark.conf.set(setting, before)
+    got, scored = {}, {}
+    for r in sorted(rows, key=lambda r: r.position):
+        got.setdefault(r.qid - big, []).append(r.cid - big)
+        scored[r.qid - big] = r.n_scored
+    for i in range(40):
+        scores = [(-round(float(q[i] @ c[j]), 9), j) for j in range(900) if (i, j) not in excl]
+        assert got[i] == [j for _, j in sorted(scores)[:4]], i
+    assert scored[0] == scored[1] == 900
+    assert sum(scored.values()) < 40 * 900 / 2
+
+
+def test_search_with_a_bound_on_empty_tables(spark):
+    empty = spark.createDataFrame([], "id bigint, vec array<double>")
+    one = spark.createDataFrame([(1, [1.0])], "id bigint, vec array<double>")
+    for queries, candidates in ((empty, one), (one, empty), (empty, empty)):
+        assert bounded_top_k_dot(queries, candidates, 3).collect() == []
+
+
 @pytest.mark.parametrize("query_block,candidate_block", [(8, 16), (1024, 512)])
 def test_top_k_sparse_dot_matches_brute_force(spark, query_block, candidate_block):
     rnd = random.Random(2)
