@@ -4,28 +4,34 @@ Each task builds suffix arrays over the words of its documents, shard by
 shard, and looks up every benchmark suffix by binary search.  Matches of a
 whole window of words are extended to the longest verbatim passage.
 
+The benchmark is cut into blocks of bounded size.  Tasks make an index of each,
+and all documents are searched for one block after the other.
+
 Only suffixes that can match are sorted: a suffix must begin a run of benchmark
 words as long as a window.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import groupby, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.texts import free_name, utf8
+from reelrank.llm.texts import free_name, stored, utf8
 
 WINDOW_WORDS = 10
 #: Words of a shard, one suffix array; a longer document is a shard of its own.
 SHARD_WORDS = 1 << 18
-#: Words of benchmark text that one index may hold; more text is looked up index by index.
-INDEX_WORDS = 1 << 22
+#: Bytes of benchmark text in a block, on average; its index takes about twenty times as much memory.
+BLOCK_BYTES = 1 << 22
 
 # Lower-cases A-Z and blanks every other ASCII character that is no letter or digit.
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -36,33 +42,50 @@ def words(text: bytes) -> list[bytes]:
 
 
 class BenchmarkIndex:
-    """The windows of benchmark items as rows of word numbers, and where each stands in its items."""
+    """The windows of benchmark items as sorted rows of word numbers, and where each stands in its items."""
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int) -> None:
         self.window, self.ids = window, [name for name, _ in items]
         self.numbers: dict[bytes, int] = {}
         self.texts = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in ws] for _, ws in items]
-        places: dict[tuple[int, ...], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for item, ws in enumerate(self.texts):
-            for i in range(max(1, len(ws) - window + 1) if ws else 0):
-                places[tuple(ws[i:i + window])][item].append(i)
-        self.windows = list(places)
-        self.places = [dict(p) for p in places.values()]
-        self.lengths = np.array([len(w) for w in self.windows], dtype=np.int64)
-        rows = np.zeros((len(self.windows), window), dtype=np.int64)
-        for i, w in enumerate(self.windows):
-            rows[i, :len(w)] = w
-        self.first = self._keys(rows)
+        # The items in a row, each followed by zeros, so that a short item's only window ends in them.
+        sizes = np.array([len(ws) for ws in self.texts], dtype=np.int64)
+        begins = np.cumsum(sizes + window) - sizes - window
+        joined = np.zeros(int((sizes + window).sum()), dtype=">u4")
+        for ws, at in zip(self.texts, begins):
+            joined[at:at + len(ws)] = ws
+        n = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+        item = np.repeat(np.arange(len(n)), n)
+        start = np.arange(len(item)) - np.repeat(np.cumsum(n) - n, n)
+        rows = joined[(begins[item] + start)[:, None] + np.arange(window)]
+        keys = self._keys(rows)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        new = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), dtype=bool), keys[1:] != keys[:-1])))
+        # Window w stands at the places bounds[w] to bounds[w + 1] of ``item`` and ``start``.
+        self.item, self.start, self.bounds = item[order], start[order], np.append(new, len(keys))
+        rows = rows[order[new]]
+        self.lengths = np.count_nonzero(rows, axis=1)
+        self.first = keys[new]
         rows[np.arange(len(rows)), self.lengths - 1] += 1
         self.after = self._keys(rows)
 
+    def packed(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def unpacked(cls, state: bytes) -> BenchmarkIndex:
+        index = cls.__new__(cls)
+        vars(index).update(pickle.loads(state))
+        return index
+
     def _keys(self, rows: np.ndarray) -> np.ndarray:
         """Rows of numbers as byte strings that sort in the same order."""
         return np.ascontiguousarray(rows, dtype=">u4").view(f"S{4 * self.window}").ravel()
 
     def occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All places in ``numbers`` (0: a word of no item, or a gap) where a window stands: window and place."""
-        if not len(self.windows):
+        if not len(self.first):
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         gaps = np.flatnonzero(np.concatenate((numbers, np.zeros(self.window, dtype=numbers.dtype))) == 0)
         run = gaps[np.searchsorted(gaps, np.arange(len(numbers)))] - np.arange(len(numbers))
@@ -88,9 +111,10 @@ class BenchmarkIndex:
         longest: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for place, window in found:
             size = int(self.lengths[window])
-            for item, starts in self.places[window].items():
+            at = slice(self.bounds[window], self.bounds[window + 1])
+            for item, starts in groupby(zip(self.item[at].tolist(), self.start[at].tolist()), lambda p: p[0]):
                 text, best = self.texts[item], (0, 0)
-                for start in starts:
+                for _, start in starts:
                     if place + size <= covered.get((item, place - start), 0):
                         continue
                     n = size
@@ -155,37 +179,23 @@ def _matches(text: Column, index) -> Column:
     return looked_up(text)
 
 
-def _indexes(items: DataFrame, id_col: str, text_col: str, window: int, index_words: int) -> Iterator[BenchmarkIndex]:
-    held, size = [], 0
-    for row in items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), text_col).toLocalIterator():
-        ws = words((row[1] or "").encode())
-        if held and size + len(ws) > index_words:
-            yield BenchmarkIndex(held, window)
-            held, size = [], 0
-        held.append((row[0], ws))
-        size += len(ws)
-    yield BenchmarkIndex(held, window)
+def _stored_indexes(items: DataFrame, id_col: str, text_col: str, window: int, block_bytes: int) -> tuple[int, DataFrame]:
+    """How many blocks the items make, and a written table with the index of each block that has items."""
+    items = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL").distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / block_bytes))
 
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        known = BenchmarkIndex([(r.id, words(r.text.encode())) for r in rows.itertuples()], window)
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "index": [known.packed()]})
 
-def contamination_column(text: Column | str, items: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text",
-                         window: int = WINDOW_WORDS, index_words: int = INDEX_WORDS) -> Column:
-    """Struct of what each text shares with the benchmark ``items``.
+    spread = items.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    return blocks, stored(spread.groupBy("block").applyInPandas(build, "block bigint, index binary"), "benchmark-blocks")
 
-    ``n_words``: its words (A-Z lower-cased; runs of letters, digits and
-    characters beyond ASCII).  ``n_hit``: those inside a window of an item, which
-    is ``window`` consecutive words of it, or all its words when it has fewer.
-    ``passages``: the longest verbatim passages with item, place in the item,
-    place in the text and length.  ``item_ids``: the items found, in order.
-    An item without an id is named by an empty string, and one without words is
-    never found.  A null text has no words.
 
-    The items are read into indexes of at most ``index_words`` words each.  Every
-    index is looked up in the same pass over the texts.
-    """
-    context = items.sparkSession.sparkContext
-    text = F.col(text) if isinstance(text, str) else text
-    parts = F.array(*[_matches(text, context.broadcast(i)) for i in _indexes(items, item_id_col, item_text_col, window, index_words)])
-    # Hits of different indexes may overlap: count each word once, in the order of the starts.
+def _summary(parts: Column) -> Column:
+    """What a text shares with all blocks, from what it shares with each."""
+    # Hits of different blocks may overlap: count each word once, in the order of the starts.
     spans = F.array_sort(F.flatten(F.transform(parts, lambda p: p.hits)))
     zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("stop"))
     n_hit = F.aggregate(spans, zero, lambda a, s: F.struct(
@@ -195,7 +205,47 @@ def contamination_column(text: Column | str, items: DataFrame, item_id_col: str
                     F.array_sort(F.array_distinct(passages.item_id)).alias("item_ids"))
 
 
+def with_shared_passages(docs: DataFrame, items: DataFrame, name: str, text_col: str = "text", item_id_col: str = "item_id",
+                         item_text_col: str = "text", window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with a column ``name``: the struct of what each text shares with the benchmark ``items``.
+
+    ``n_words``: its words (A-Z lower-cased; runs of letters, digits and
+    characters beyond ASCII).  ``n_hit``: those inside a window of an item, which
+    is ``window`` consecutive words of it, or all its words when it has fewer.
+    ``passages``: the longest verbatim passages with item, place in the item,
+    place in the text and length.  ``item_ids``: the items found, in order.
+    An item without an id is named by an empty string, one without words is
+    never found, and one given twice counts once.  A null text has no words.
+
+    Only one block's index is on the driver and the executors at a time.  A
+    benchmark of one block is looked up as part of the caller's query.  For a larger
+    one the documents are written once, and what each block finds is written
+    before the next is read.
+    """
+    context = docs.sparkSession.sparkContext
+    blocks, indexes = _stored_indexes(items, item_id_col, item_text_col, window, block_bytes)
+
+    def index(block: int):
+        row = indexes.where(F.col("block") == block).first()
+        return context.broadcast(BenchmarkIndex.unpacked(row["index"]) if row else BenchmarkIndex([], window))
+
+    if blocks == 1:
+        return docs.withColumn(name, _summary(F.array(_matches(F.col(text_col), index(0)))))
+    key = free_name(docs, "_row")
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "benchmark-documents")
+    found = []
+    for block in range(blocks):
+        known = index(block)
+        found.append(stored(rows.select(key, _matches(F.col(text_col), known).alias("part")), "benchmark-hits"))
+        known.destroy()
+    parts = found[0]
+    for more in found[1:]:
+        parts = parts.union(more)
+    merged = parts.groupBy(key).agg(_summary(F.collect_list("part")).alias(name))
+    return rows.join(merged, key).select(*docs.columns, name)
+
+
 def remove_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The documents that share no window with the benchmark ``items``, with all their columns."""
     found = free_name(docs, "_shared")
-    return docs.withColumn(found, contamination_column(text_col, items, **options)).where(F.col(found).n_hit == 0).drop(found)
+    return with_shared_passages(docs, items, found, text_col, **options).where(F.col(found).n_hit == 0).drop(found)

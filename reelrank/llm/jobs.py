@@ -84,8 +84,8 @@ def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document shares with benchmark items, and which items."""
-    shared = decontaminate.contamination_column("text", _table(spark, data_dir, "benchmark"))
-    found = _table(spark, data_dir, "documents").select("doc_id", shared.alias("c"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.with_shared_passages(docs, _table(spark, data_dir, "benchmark"), "c")
     return found.select("doc_id", "c.n_words", "c.n_hit", F.size("c.item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("c.item_ids", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("c.n_hit") > 0).alias("contaminated"), F.col("c.passages").alias("passages"))

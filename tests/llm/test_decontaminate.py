@@ -47,13 +47,16 @@ def tables():
     return docs, items
 
 
-@pytest.mark.parametrize("index_words,shard_words", [(1 << 22, 1 << 20), (60, 100)])
-def test_hits_and_items_match_brute_force(spark, tables, monkeypatch, index_words, shard_words):
+@pytest.mark.parametrize("block_bytes,shard_words", [(1 << 22, 1 << 20), (300, 100)])
+def test_hits_and_items_match_brute_force(spark, tables, monkeypatch, block_bytes, shard_words):
     monkeypatch.setattr(decontaminate, "SHARD_WORDS", shard_words)
     docs, items = tables
     bench = spark.createDataFrame(items, "item_id long, text string")
     frame = spark.createDataFrame([(i, t, "z") for i, t in docs], "doc_id long, text string, item_ids string")
-    got = frame.select("doc_id", decontaminate.contamination_column("text", bench, index_words=index_words).alias("c")).collect()
+    found = decontaminate.with_shared_passages(frame, bench, "c", block_bytes=block_bytes)
+    assert found.columns == [*frame.columns, "c"]
+    got = found.collect()
+    assert len(got) == len(docs)
     texts = dict(docs)
     for r in got:
         assert (r.c.n_words, r.c.n_hit, r.c.item_ids) == plain(texts[r.doc_id], items), r.doc_id
@@ -63,7 +66,7 @@ def test_hits_and_items_match_brute_force(spark, tables, monkeypatch, index_word
             assert doc[p.doc_start:p.doc_start + p.n_words] in [v[p.item_start:p.item_start + p.n_words] for v in versions]
     whole = next(r.c for r in got if r.doc_id == 6)
     assert any(p.item_id == "1" and p.doc_start == p.item_start == 0 and p.n_words == whole.n_words for p in whole.passages)
-    kept = decontaminate.remove_contaminated(frame, bench)
+    kept = decontaminate.remove_contaminated(frame, bench, block_bytes=block_bytes)
     assert kept.columns == frame.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, t in docs if not plain(t, items)[1])
 
