@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from duckdb_specs import assert_same
 from reelrank.operators import als
 from reelrank.plans import activity, factor_tables, ingest, landing, models, popularity, splits
 from reelrank.plans.inputs import Inputs
-from reelrank.session import is_machine_local
+from reelrank.session import is_machine_local, output_root
 from reelrank.storage import read_saved, save_table
 
 
@@ -122,3 +123,19 @@ def test_a_cluster_needs_a_shared_output_folder():
     default = f"file:{os.getcwd()}/spark-warehouse"
     assert is_machine_local("yarn", default) and not is_machine_local("local[4]", default)
     assert not is_machine_local("yarn", "hdfs://store/warehouse")
+
+
+@pytest.mark.parametrize("master", ["local[4]", "yarn"])
+def test_tables_go_to_the_checkpoint_folder_when_no_warehouse_is_set(master):
+    settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+    context = SimpleNamespace(master=master, getConf=lambda: settings, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=settings, sparkContext=context)
+    if master == "yarn":
+        with pytest.raises(ValueError, match="all executors share"):
+            output_root(session)
+    context.getCheckpointDir = lambda: "hdfs://store/checkpoints/id-of-the-session"
+    assert output_root(session) == "hdfs://store/checkpoints/reelrank"
+    settings["spark.checkpoint.dir"] = "hdfs://store/other/"
+    assert output_root(session) == "hdfs://store/other/reelrank"
+    settings["spark.sql.warehouse.dir"] = "hdfs://store/warehouse"
+    assert output_root(session) == "hdfs://store/warehouse/reelrank"
