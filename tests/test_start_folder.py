@@ -17,7 +17,7 @@ import pytest
 
 from pyspark import SparkContext
 
-from reelrank.plans import models
+from reelrank.plans import member_lists, models
 from reelrank.session import is_default_warehouse
 
 USERS, MOVIES = range(1, 31), range(1, 21)
@@ -25,6 +25,7 @@ JOBS = {
     "als_cross_validation": models.als_cross_validation,
     "als_recommend_top_n": models.als_recommend_top_n,
     "als_hit_rate": models.als_hit_rate,
+    "als_recommend_top_n_exactness": member_lists.repeatable_top_n,
 }
 
 
