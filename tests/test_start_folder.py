@@ -17,7 +17,7 @@ import pytest
 
 from pyspark import SparkContext
 
-from reelrank.plans import member_lists, models
+from reelrank.plans import content, member_lists, models
 from reelrank.session import is_default_warehouse
 
 USERS, MOVIES = range(1, 31), range(1, 21)
@@ -26,6 +26,7 @@ JOBS = {
     "als_recommend_top_n": models.als_recommend_top_n,
     "als_hit_rate": models.als_hit_rate,
     "als_recommend_top_n_exactness": member_lists.repeatable_top_n,
+    "catalogue_duplicate_titles": content.catalogue_duplicate_titles,
 }
 
 
