@@ -17,7 +17,7 @@ import pytest
 
 from pyspark import SparkContext
 
-from reelrank.plans import behaviour, content, member_lists, models
+from reelrank.plans import behaviour, content, factor_tables, member_lists, models
 from reelrank.session import is_default_warehouse
 
 USERS, MOVIES = range(1, 31), range(1, 21)
@@ -28,6 +28,7 @@ JOBS = {
     "als_recommend_top_n_exactness": member_lists.repeatable_top_n,
     "catalogue_duplicate_titles": content.catalogue_duplicate_titles,
     "approx_rating_quantiles": behaviour.approx_rating_quantiles,
+    "als_sweeps_from_fixed_start": factor_tables.als_sweeps_from_fixed_start,
 }
 
 
