@@ -17,7 +17,7 @@ import pytest
 
 from pyspark import SparkContext
 
-from reelrank.plans import behaviour, content, factor_tables, member_lists, models
+from reelrank.plans import behaviour, content, factor_tables, ingest, member_lists, models
 from reelrank.session import is_default_warehouse
 
 USERS, MOVIES = range(1, 31), range(1, 21)
@@ -30,6 +30,7 @@ JOBS = {
     "approx_rating_quantiles": behaviour.approx_rating_quantiles,
     "als_sweeps_from_fixed_start": factor_tables.als_sweeps_from_fixed_start,
     "als_similar_movies": models.als_similar_movies,
+    "catalogue_preview": ingest.catalogue_preview,
 }
 
 
