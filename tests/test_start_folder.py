@@ -17,7 +17,7 @@ import pytest
 
 from pyspark import SparkContext
 
-from reelrank.plans import behaviour, content, factor_tables, ingest, member_lists, models
+from reelrank.plans import behaviour, content, factor_tables, ingest, member_lists, models, popularity
 from reelrank.session import is_default_warehouse
 
 USERS, MOVIES = range(1, 31), range(1, 21)
@@ -31,6 +31,7 @@ JOBS = {
     "als_sweeps_from_fixed_start": factor_tables.als_sweeps_from_fixed_start,
     "als_similar_movies": models.als_similar_movies,
     "catalogue_preview": ingest.catalogue_preview,
+    "csv_popularity_run": lambda spark, data: popularity.csv_popularity_run(spark, f"{data}/ratings.csv", f"{data}/movies.csv"),
 }
 
 
