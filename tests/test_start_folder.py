@@ -17,7 +17,7 @@ import pytest
 
 from pyspark import SparkContext
 
-from reelrank.plans import behaviour, content, factor_tables, ingest, member_lists, models, popularity
+from reelrank.plans import activity, behaviour, content, factor_tables, ingest, member_lists, models, popularity
 from reelrank.session import is_default_warehouse
 
 USERS, MOVIES = range(1, 31), range(1, 21)
@@ -38,6 +38,7 @@ JOBS = {
     "early_stop_top_n": member_lists.early_stop_top_n,
     "fold_in_user_factors": factor_tables.fold_in_user_factors,
     "find_movies_by_title": ingest.find_movies_by_title,
+    "genre_monthly_trend": activity.genre_monthly_trend,
 }
 
 
