@@ -17,7 +17,7 @@ import pytest
 
 from pyspark import SparkContext
 
-from reelrank.plans import activity, behaviour, content, factor_tables, ingest, member_lists, models, popularity
+from reelrank.plans import activity, behaviour, content, factor_tables, ingest, landing, member_lists, models, popularity
 from reelrank.session import is_default_warehouse
 
 USERS, MOVIES = range(1, 31), range(1, 21)
@@ -42,6 +42,7 @@ JOBS = {
     "implicit_als_recommendations": behaviour.implicit_als_recommendations,
     "genre_rating_stats": popularity.genre_rating_stats,
     "ingest_movie_catalogue": ingest.ingest_movie_catalogue,
+    "ingest_rating_files": landing.ingest_rating_files,
 }
 
 
