@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 from itertools import accumulate
 from operator import or_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -34,6 +35,7 @@ from reelrank.llm.texts import stored
 LONG_CHARS = 65_536
 CHUNK_CHARS = 16_384
 _SPACE = "▁"  # how pieces write a blank
+_PARTIAL, _SPECIAL = 1, 2  # ids of a part of a character, and those that stand for no text of their own
 
 Span = tuple[int, int]
 Matrix = dict[Span, frozenset[Span]]
@@ -78,6 +80,48 @@ class PieceEncoder(PartEncoder):
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         return np.array([i for own in ids for i in own], dtype="<u4"), np.cumsum(sizes) - sizes, sizes
 
+    @cached_property
+    def spellings(self) -> tuple[pa.Array, np.ndarray]:
+        """The bytes that each id stands for, and what to mind about it.
+
+        The pieces come twice: the second time without the blank before them, as
+        they stand at the start of a text.  One more entry is for ids that the
+        vocabulary lacks.
+        """
+        library, size = self.library, self.library.get_piece_size()
+        is_byte = [library.is_byte(i) for i in range(size)]
+        own = [bytes([int(p[1:-1], 16)]) if byte else p.replace(_SPACE, " ").encode() for p, byte in zip(map(library.id_to_piece, range(size)), is_byte)]
+        first = [p if byte else p.removeprefix(b" ") for p, byte in zip(own, is_byte)]
+        minded = [_PARTIAL if byte and p >= b"\x80" else _SPECIAL if library.is_control(i) or library.is_unknown(i) else 0
+                  for i, (p, byte) in enumerate(zip(own, is_byte))]
+        return pa.array([*own, *first, b""], pa.binary()), np.array([*minded, *minded, _SPECIAL], dtype=np.uint8)
+
+    def decoded(self, arrays: pa.Array) -> pa.Array:
+        """The text of each array of ids, as the library gives it; empty for null.
+
+        The pieces of all texts are joined at once.  The library itself decodes
+        texts with special ids, or with bytes that are no valid characters.
+        """
+        spellings, minded = self.spellings
+        sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy()
+        bounds = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        ids = pc.fill_null(arrays.flatten(), -1).to_numpy().astype(np.int32)
+        n_pieces = len(spellings) // 2
+        ids[(ids < 0) | (ids >= n_pieces)] = 2 * n_pieces
+        starts = bounds[:-1][sizes > 0]
+        ids[starts] = np.minimum(ids[starts] + n_pieces, 2 * n_pieces)
+
+        joined = spellings.take(pa.array(ids))
+        ends = np.frombuffer(joined.buffers()[1], dtype=np.int32)[:len(ids) + 1] if len(ids) else np.zeros(1, dtype=np.int32)
+        texts = pa.Array.from_buffers(pa.string(), len(arrays), [None, pa.py_buffer(ends[bounds]), joined.buffers()[2] or pa.py_buffer(b"")])
+        marked = np.flatnonzero(minded[ids])
+        rows = np.searchsorted(bounds, marked, side="right") - 1
+        special = set(rows[minded[ids[marked]] == _SPECIAL].tolist())
+        own = {i: self.library.decode(arrays[i].as_py()) for i in np.unique(rows).tolist() if i in special or not _is_text(texts[i])}
+        if not own:
+            return texts
+        return pc.replace_with_mask(texts, pa.array(np.isin(np.arange(len(arrays)), list(own))), pa.array(own.values(), pa.string()))
+
     def ids_of(self, piece: str) -> list[int]:
         """The id of a piece, or those of its bytes when the vocabulary lacks it."""
         known = self.pieces.get(piece)
@@ -150,6 +194,14 @@ class PieceEncoder(PartEncoder):
         return exits
 
 
+def _is_text(value: pa.StringScalar) -> bool:
+    try:
+        value.as_buffer().to_pybytes().decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
 def product(left: Matrix, right: Matrix) -> Matrix:
     """Transfer matrix of two neighbouring chunks."""
     joined = {entry: frozenset().union(*(right.get(middle, ()) for middle in exits)) for entry, exits in left.items()}
@@ -183,9 +235,7 @@ def decode_column(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(arrays: pa.Array) -> pa.Array:
-        decode = encoder(model).library.decode
-        # Row by row: the ids of a whole batch as Python numbers would take some hundred megabytes.
-        return pa.array([decode(own.as_py()) if own.is_valid and len(own) else "" for own in arrays], pa.string())
+        return encoder(model).decoded(arrays)
 
     return decoded(ids)
 

@@ -52,6 +52,21 @@ def test_chunks_of_long_texts_give_the_same_pieces(spark, model, data_root):
     assert pieces.encode(docs.limit(0), model).count() == 0
 
 
+def test_texts_are_decoded_together_as_the_library_does(model):
+    encoder = pieces.PieceEncoder(model)
+    library, rng = encoder.library, random.Random(5)
+    own_bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in "é😀\n".encode()]
+    anything = [[rng.choice([rng.randrange(library.get_piece_size()), rng.randrange(3), library.piece_to_id("▁"), *own_bytes])
+                 for _ in range(rng.randrange(6))] + own_bytes * rng.randrange(2) for _ in range(5000)]
+    got = encoder.decoded(pa.array([None, *anything], pa.list_(pa.int32()))).to_pylist()
+    assert got == ["", *(library.decode(ids) if ids else "" for ids in anything)]
+
+    texts = [t for t in odd_texts(500, 6) if "▁" not in t]
+    ids = pa.array(map(library.encode, texts), pa.list_(pa.int32()))
+    encoder.library = None  # whole texts do not need it
+    assert encoder.decoded(ids).to_pylist() == texts
+
+
 def test_sequence_files_round_trip(spark, vocabulary, tmp_path, monkeypatch):
     monkeypatch.setattr(sequences, "BATCH_SEQUENCES", 2)
     texts = ODD + odd_texts(60, 3)
