@@ -249,6 +249,18 @@ def test_top_k_sparse_dot_matches_brute_force(spark, query_block, candidate_bloc
         assert [cid for _, cid in sorted(got.get(u, []))] == want
 
 
+def test_top_k_sparse_dot_with_many_rare_columns_in_a_block(spark):
+    n = 300_000  # a full table of these columns would take 240 GB
+    entries = spark.range(n)
+    candidates = entries.selectExpr("id div 3 as id", "id as col", "1.0D as val")
+    queries = entries.selectExpr("id % 100 as id", "id as col", "1.0D as val")
+    got = {}
+    for r in top_k_sparse_dot(queries, candidates, 3, candidate_block=1 << 17).collect():
+        got.setdefault(r.qid, []).append((r.position, r.cid, r.score))
+    assert {q: sorted(rows) for q, rows in got.items()} == {
+        q: [(i, (q + 100 * (i - 1)) // 3, 1.0) for i in (1, 2, 3)] for q in range(100)}
+
+
 def test_sessions_match_sequential_definition(spark):
     rnd = random.Random(3)
     rows, eid = [], 0
